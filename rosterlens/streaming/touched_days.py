@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,13 +43,19 @@ def card_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
 
 
 def _accumulate(batch: DataFrame, batch_id: int, cards_path: str, params: RunParams) -> list[dt.date]:
-    cards = batch.where(attendance.applied_in_window(params)).withColumn("day", F.to_date("applied_for")).withColumn(
-        "batch_id", F.lit(batch_id).cast("long")
+    """Writes the batch's cards in the window and returns the days they fall on, gathered
+    while writing (the set is bounded by the window length)."""
+    touched = Observation(f"touched-{batch_id}")
+    cards = (
+        batch.where(attendance.applied_in_window(params))
+        .withColumn("day", F.to_date("applied_for"))
+        .withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .observe(touched, F.collect_set("day").alias("days"))
     )
     cards.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(
         cards_path
     )
-    return [r["day"] for r in cards.select("day").distinct().collect()]
+    return list(touched.get["days"] or [])
 
 
 def _cards_of(spark: SparkSession, cards_path: str, days: list[dt.date]) -> DataFrame:
@@ -65,8 +71,9 @@ def _write_days(result: DataFrame, days: list[dt.date], output: str, spark: Spar
 
 
 def read_result(spark: SparkSession, output: str) -> DataFrame:
-    """The result table without its day markers."""
-    return spark.read.parquet(output).where(~F.col(MARKER)).drop(MARKER)
+    """The result table without its day markers, ``day`` first as computed."""
+    stored = spark.read.parquet(output).where(~F.col(MARKER)).drop(MARKER)
+    return stored.select("day", *[c for c in stored.columns if c != "day"])
 
 
 def _batch_handler(
