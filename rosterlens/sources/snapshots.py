@@ -41,7 +41,9 @@ def parse_files(catalogue: DataFrame) -> DataFrame:
         F.when(is_array, F.lit("array")).otherwise(F.lit("object")).alias("shape"),
         F.when(is_array, bare).otherwise(envelope.getField("rows")).alias("rows"),
         F.when(is_array, F.lit(None)).otherwise(envelope.getField("data_end")).alias("stored_data_end"),
-        F.when(is_array, bare.isNotNull()).otherwise(envelope.isNotNull()).alias("readable"),
+        F.when(is_array, F.json_array_length(payload).isNotNull())
+        .otherwise(F.json_object_keys(payload).isNotNull())
+        .alias("readable"),
     )
     latest_day = F.array_max(F.transform(F.col("rows"), lambda r: _stored_day(r["day"])))
     return parsed.select(

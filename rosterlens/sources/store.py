@@ -2,7 +2,7 @@
 
 Layout under ``root``:
 
-- ``data/<commit>/version=<name>/``: the rows of each version written by one commit.
+- ``data/commit=<commit>/version=<name>/``: the rows of each version written by one commit.
 - ``manifest/``: one small file per commit, one row per version it publishes:
   ``version, snapshot_date, data_end, n_rows, commit, committed_at``.
 - ``quarantine/<commit>/``: stored rows that could not be read, when importing.
@@ -41,6 +41,9 @@ ROW_SCHEMA = T.StructType(
     ]
 )
 
+# The data folder read as a whole: commit and version are both partition columns.
+STORED_SCHEMA = T.StructType([*ROW_SCHEMA.fields, T.StructField("commit", T.StringType())])
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("version", T.StringType()),
@@ -107,26 +110,30 @@ class SnapshotStore:
             return self.spark.createDataFrame([], ROW_SCHEMA).drop("version")
         return (
             self.spark.read.schema(ROW_SCHEMA)
-            .parquet(f"{self.root}/data/{commit}")
+            .parquet(f"{self.root}/data/commit={commit}")
             .where(F.col("version") == version)
             .drop("version")
         )
 
     def read_all_dated(self) -> DataFrame:
-        """Every dated version's rows with its ``snapshot_date``."""
-        dated = self.versions().where(F.col("snapshot_date").isNotNull()).select("commit", "file_name", "snapshot_date").collect()
-        frames = [
-            self.read(r["file_name"], r["commit"]).withColumn("snapshot_date", F.lit(r["snapshot_date"]))
-            for r in dated
-        ]
-        if not frames:
-            return self.spark.createDataFrame([], ROW_SCHEMA).drop("version").withColumn(
-                "snapshot_date", F.lit(None).cast("date")
-            )
-        out = frames[0]
-        for frame in frames[1:]:
-            out = out.unionByName(frame)
-        return out
+        """Every dated version's rows (its newest commit only) with its ``snapshot_date``.
+
+        One scan of the data folder joined to the resolved manifest: the manifest has one
+        row per version (a few thousand for years of daily runs), so it is broadcast and
+        its (commit, version) pairs prune the scan's partitions at run time.
+        """
+        empty = self.spark.createDataFrame([], ROW_SCHEMA).drop("version").withColumn(
+            "snapshot_date", F.lit(None).cast("date")
+        )
+        if not self.has_manifest():
+            return empty
+        dated = (
+            self.versions()
+            .where(F.col("file_name") != LATEST)
+            .select("commit", F.col("file_name").alias("version"), "snapshot_date")
+        )
+        stored = self.spark.read.schema(STORED_SCHEMA).parquet(f"{self.root}/data")
+        return stored.join(F.broadcast(dated), ["commit", "version"]).select(*empty.columns)
 
     # Writing ------------------------------------------------------------------------------
 
@@ -149,7 +156,7 @@ class SnapshotStore:
         tagged = observed.select(
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in ROW_SCHEMA.fields if f.name != "version"]
         ).withColumn("version", F.explode(F.array(*[F.lit(n) for n in names])))
-        tagged.write.mode("errorifexists").partitionBy("version").parquet(f"{self.root}/data/{commit}")
+        tagged.write.mode("errorifexists").partitionBy("version").parquet(f"{self.root}/data/commit={commit}")
         summary = stats.get
         entries = [(n, snapshot_date, summary["data_end"], summary["n_rows"], commit, now) for n in names]
         self._append_manifest(entries)
@@ -167,7 +174,7 @@ class SnapshotStore:
             *[F.col(f.name) for f in ROW_SCHEMA.fields if f.name != "version"],
             F.coalesce(F.col("snapshot_date").cast("string"), F.lit(LATEST)).alias("version"),
         )
-        rows.write.mode("errorifexists").partitionBy("version").parquet(f"{self.root}/data/{commit}")
+        rows.write.mode("errorifexists").partitionBy("version").parquet(f"{self.root}/data/commit={commit}")
         if quarantine is not None:
             quarantine.write.mode("errorifexists").parquet(f"{self.root}/quarantine/{commit}")
         entries = files.select(
