@@ -187,5 +187,15 @@ def test_legacy_codes_relabel_without_merging(spark):
     aliases = spark.createDataFrame([("LEG11", "FC11"), ("OLD30", "FC30")], schemas.FACILITY_ALIAS)
     rows = report.remap_facilities(rep, aliases).collect()
     assert sorted((r["facility_id"], r["requested_total"]) for r in rows) == [("FC11", 1), ("FC11", 2), ("FC30", 3)]
-    allowed = report.source_codes_for(spark, aliases, ("FC11",)).collect()
-    assert {r["facility_id"] for r in allowed} == {"FC11", "LEG11"}
+    assert report.source_codes_for(spark, aliases, ("FC11",)) == ("FC11", "LEG11")
+
+
+def test_site_codes_over_the_literal_bound_are_semi_joined(spark, monkeypatch):
+    aliases = spark.createDataFrame([("LEG11", "FC11"), ("OLD30", "FC30")], schemas.FACILITY_ALIAS)
+    cards = spark.createDataFrame([("FC11",), ("LEG11",), ("OLD30",), (" FC11",), (None,)], "facility_id string")
+    literal = report.source_codes_for(spark, aliases, ("FC11",))
+    monkeypatch.setattr(report, "MAX_LITERAL_SITE_CODES", 1)
+    joined = report.source_codes_for(spark, aliases, ("FC11",))
+    assert not isinstance(joined, tuple)
+    kept = [sorted(r["facility_id"] for r in report.keep_sites(cards, "facility_id", c).collect()) for c in (literal, joined)]
+    assert kept == [["FC11", "LEG11"], ["FC11", "LEG11"]]
