@@ -43,3 +43,11 @@ def bag_difference(spark_rows, sql_rows, limit: int = 5) -> str:
         f"spark {sum(left.values())} rows, sql {sum(right.values())} rows\n"
         f"only in spark: {only_spark}\nonly in sql: {only_sql}"
     )
+
+
+def assert_same_rows(left, right) -> None:
+    """Two DataFrames hold the same bag of rows, matching columns by name."""
+    columns = sorted(left.columns)
+    assert columns == sorted(right.columns), (left.columns, right.columns)
+    diff = bag_difference(left.select(*columns).collect(), right.select(*columns).collect())
+    assert not diff, diff
