@@ -66,7 +66,7 @@ def _pick(store: SnapshotStore, run_date: dt.date, any_file: bool) -> dict | Non
         return None
     versions = store.versions()
     chosen = hist.newest_dated_file(versions, run_date) if any_file else hist.latest_snapshot_pick(versions, run_date)
-    found = chosen.collect()
+    found = chosen.join(versions.select("file_name", "commit"), "file_name").collect()
     return found[0].asDict() if found else None
 
 
@@ -102,7 +102,7 @@ def refresh_replace_days(
     picked = _pick(store, run_date, any_file=False)
     mark = picked["data_end"] if picked else None
     start, end, up_to_date = window_after(mark, run_date, cold_start_days)
-    history = store.read(picked["file_name"]) if picked else _empty_history(spark)
+    history = store.read(picked["file_name"], picked["commit"]) if picked else _empty_history(spark)
     history = hist.history_rows(history)
     if up_to_date:
         merged = history
@@ -141,7 +141,7 @@ def refresh_from_cutoff(
     picked = _pick(store, run_date, any_file=True)
     mark = picked["data_end"] if picked else None
     start, end, up_to_date = window_after(mark, run_date, cold_start_days)
-    loaded = store.read(picked["file_name"]) if picked else _empty_history(spark)
+    loaded = store.read(picked["file_name"], picked["commit"]) if picked else _empty_history(spark)
 
     def as_loaded() -> DataFrame:
         numbered = number_rows(loaded, F.floor(F.col("row_index") / 1024), [F.col("row_index").asc()])
@@ -182,7 +182,7 @@ def restate_window_refresh(
     """
     picked = _pick(store, run_date, any_file=False)
     start, end = run_date - dt.timedelta(days=restate_days), run_date - dt.timedelta(days=1)
-    history = hist.history_rows(store.read(picked["file_name"]) if picked else _empty_history(spark))
+    history = hist.history_rows(store.read(picked["file_name"], picked["commit"]) if picked else _empty_history(spark))
     fresh = _fresh_report(spark, tables, params.with_window(start, end), aliased=False)
     merged = hist.restate_and_retain(history, fresh, run_date, restate_days, retain_days)
     ordered = number_rows(merged, F.col("day"), report_order()[1:]).withColumn("row_index", F.col("position") - 1)
