@@ -21,7 +21,7 @@ def _calendar(t: StaffingTables, p: RunParams) -> DataFrame:
 
 
 def _matches(t: StaffingTables, p: RunParams, distinct: bool = True) -> DataFrame:
-    return roster.roster_demand_match(t.roster, demand.approved_lines(t.staff_requirement, p), p.as_of, distinct)
+    return roster.roster_demand_match(t.roster, demand.approved_lines(t.staff_requirement, p), p.as_of, distinct, p.days)
 
 
 def _matched(t: StaffingTables, p: RunParams) -> DataFrame:

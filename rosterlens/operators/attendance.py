@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions import is_live_at, not_true, site_allowed, timestamp_lit
-from rosterlens.params import RunParams
+from rosterlens.params import RunParams, day_chosen
 
 KEY = ["day", "facility_id", "contract_type"]
 RESOLVED_COLUMNS = ["employee_id", "day", "is_deleted", "absence_id", "assignment_id", "facility_id"]
@@ -20,7 +20,9 @@ def applied_in_window(params: RunParams):
     so that the bounds reach the Parquet scan."""
     start = timestamp_lit(dt.datetime.combine(params.window_start, dt.time()))
     end = timestamp_lit(dt.datetime.combine(params.window_end + dt.timedelta(days=1), dt.time()))
-    return (F.col("applied_for") >= start) & (F.col("applied_for") < end)
+    inside = (F.col("applied_for") >= start) & (F.col("applied_for") < end)
+    chosen = day_chosen(F.to_date("applied_for"), params)
+    return inside if chosen is None else inside & chosen
 
 
 def resolve_timecards(timecards: DataFrame) -> DataFrame:

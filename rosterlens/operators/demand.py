@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions import date_lit, expand_days, not_true, site_allowed
-from rosterlens.params import APPROVED_STATUSES, RunParams
+from rosterlens.params import APPROVED_STATUSES, RunParams, keep_chosen_days
 
 KEY = ["day", "facility_id", "contract_type"]
 
@@ -26,14 +26,15 @@ def detail_days(requirements: DataFrame, params: RunParams) -> DataFrame:
     lines = requirements.select(F.inline("details")).select(
         F.col("id").alias("detail_id"), "from_date", "to_date"
     )
-    return expand_days(lines, "from_date", "to_date", params.window_start, params.window_end).select(
-        "detail_id", "day"
-    )
+    days = expand_days(lines, "from_date", "to_date", params.window_start, params.window_end)
+    return keep_chosen_days(days, params).select("detail_id", "day")
 
 
 def approved_lines(requirements: DataFrame, params: RunParams) -> DataFrame:
     """Approved lines at allowed sites whose range meets the window, clamped to it.
 
+    With chosen days (``params.days``) only lines covering one of them are kept.
+
     One row per stored line (repeated requests repeat it), with ``lo``/``hi`` the first and
     last day of the line inside the window and ``detail_key`` the line id as decimal text,
     the form roster rows refer to it by.
@@ -45,7 +46,11 @@ def approved_lines(requirements: DataFrame, params: RunParams) -> DataFrame:
     )
     lo, hi = F.to_date("from_date"), F.to_date("to_date")
     start, end = date_lit(params.window_start), date_lit(params.window_end)
-    return lines.where(lo.isNotNull() & hi.isNotNull() & (lo <= hi) & (lo <= end) & (hi >= start)).select(
+    meets = lo.isNotNull() & hi.isNotNull() & (lo <= hi) & (lo <= end) & (hi >= start)
+    if params.days is not None:
+        chosen = F.array(*[date_lit(d) for d in params.days])
+        meets = meets & F.exists(chosen, lambda d: (d >= lo) & (d <= hi))
+    return lines.where(meets).select(
         "facility_id",
         F.col("id").alias("detail_id"),
         F.col("id").cast("string").alias("detail_key"),
@@ -63,7 +68,7 @@ def approved_demand(requirements: DataFrame, params: RunParams) -> DataFrame:
     This is the shared demand input of the requested and rostered measures.
     """
     lines = approved_lines(requirements, params)
-    return lines.select(
+    days = lines.select(
         "facility_id",
         "detail_id",
         "contract_type",
@@ -71,6 +76,7 @@ def approved_demand(requirements: DataFrame, params: RunParams) -> DataFrame:
         "quantity",
         F.explode(F.sequence("lo", "hi")).alias("day"),
     )
+    return keep_chosen_days(days, params)
 
 
 def with_workable_count(demand: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -22,14 +22,21 @@ def live_roster(roster: DataFrame, as_of: dt.datetime) -> DataFrame:
     return roster.where(is_live_at(F.col("deleted_at"), as_of))
 
 
-def roster_demand_match(roster: DataFrame, lines: DataFrame, as_of: dt.datetime, distinct: bool = True) -> DataFrame:
+def roster_demand_match(
+    roster: DataFrame,
+    lines: DataFrame,
+    as_of: dt.datetime,
+    distinct: bool = True,
+    days: tuple[dt.date, ...] | None = None,
+) -> DataFrame:
     """Live bookings matched to approved demand on the same line and day.
 
     ``lines`` are approved lines clamped to the window (see ``approved_lines``). The roster
     joins them on the line id as text, compared exactly, so ``'0123'`` or ``'123 '`` match
     nothing. Only the overlap of the booking with the clamped line is expanded into days,
     after the join, so long bookings never generate days outside the window. Site,
-    contract type and schedule come from the demand side.
+    contract type and schedule come from the demand side. ``days``, when given, keeps only
+    those days.
     """
     lo, hi = F.to_date("from_date"), F.to_date("to_date")
     bookings = live_roster(roster, as_of).where(
@@ -52,6 +59,8 @@ def roster_demand_match(roster: DataFrame, lines: DataFrame, as_of: dt.datetime,
         "contract_type",
         "schedule_id",
     )
+    if days is not None:
+        matched = matched.where(F.col("day").isin(list(days)))
     return matched.distinct() if distinct else matched
 
 

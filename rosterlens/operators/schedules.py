@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions import cycle_slot, date_lit, not_true
-from rosterlens.params import RunParams
+from rosterlens.params import RunParams, keep_chosen_days
 
 
 def live_schedules(schedules: DataFrame) -> DataFrame:
@@ -49,14 +49,12 @@ def schedule_calendar(schedules: DataFrame, params: RunParams) -> DataFrame:
     """
     slot = cycle_slot(F.col("day"), F.col("start_date"), F.col("pattern.cycle_days"))
     n = F.size(F.filter(F.col("pattern.shifts"), lambda s: s["workable"] & (s["cycle_day"] == slot)))
+    window = F.sequence(date_lit(params.window_start), date_lit(params.window_end))
+    if params.days is not None:
+        window = F.array(*[date_lit(d) for d in params.days])
     return (
         schedules.where(not_true(F.col("is_deleted")))
-        .select(
-            F.col("id").alias("schedule_id"),
-            "start_date",
-            "pattern",
-            F.explode(F.sequence(date_lit(params.window_start), date_lit(params.window_end))).alias("day"),
-        )
+        .select(F.col("id").alias("schedule_id"), "start_date", "pattern", F.explode(window).alias("day"))
         .select("schedule_id", "day", F.coalesce(n, F.lit(0)).cast("int").alias("n_workable"))
         .where(F.col("n_workable") > 0)
     )

@@ -130,7 +130,8 @@ def report_refresh_stream(
     """Keeps the stored headcount report current for every day a card arrives for.
 
     Each batch recomputes the full report (demand, roster and presence) for the days its
-    cards touch, using all cards so far for those days and the static tables.
+    cards touch, using all cards so far for those days and the static tables. Only those
+    days are expanded and joined, so a late card for an old day costs that day alone.
     """
 
     def recompute(cards: DataFrame, days: list[dt.date]) -> DataFrame:
@@ -142,9 +143,7 @@ def report_refresh_stream(
             assignment=tables.assignment,
             facility_alias=tables.facility_alias,
         )
-        window = params.with_window(days[0], days[-1])
-        touched = spark.createDataFrame([(d,) for d in days], "day date")
-        return report.headcount_report(day_tables, window, ordered=False).join(touched, "day", "left_semi")
+        return report.headcount_report(day_tables, params.with_days(days), ordered=False)
 
     handler = _batch_handler(spark, f"{state}/cards", output, params, recompute)
     return _start(card_stream(spark, landing), handler, f"{state}/checkpoint", available_now)
