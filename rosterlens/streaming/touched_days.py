@@ -103,10 +103,12 @@ def attendance_counts_stream(
     state: str,
     output: str,
     available_now: bool = True,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Keeps the daily present counts (per day, site, contract type) in ``output``.
 
-    ``state`` holds the stream checkpoint and the accumulated cards.
+    ``state`` holds the stream checkpoint and the accumulated cards. ``files_per_batch``
+    bounds each micro-batch; raise it when many files land between triggers.
     """
 
     def recompute(cards: DataFrame, days: list[dt.date]) -> DataFrame:
@@ -115,7 +117,7 @@ def attendance_counts_stream(
         return attendance.attendance_counts(matched)
 
     handler = _batch_handler(spark, f"{state}/cards", output, params, recompute)
-    return _start(card_stream(spark, landing), handler, f"{state}/checkpoint", available_now)
+    return _start(card_stream(spark, landing, files_per_batch), handler, f"{state}/checkpoint", available_now)
 
 
 def report_refresh_stream(
@@ -126,6 +128,7 @@ def report_refresh_stream(
     state: str,
     output: str,
     available_now: bool = True,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Keeps the stored headcount report current for every day a card arrives for.
 
@@ -146,4 +149,4 @@ def report_refresh_stream(
         return report.headcount_report(day_tables, params.with_days(days), ordered=False)
 
     handler = _batch_handler(spark, f"{state}/cards", output, params, recompute)
-    return _start(card_stream(spark, landing), handler, f"{state}/checkpoint", available_now)
+    return _start(card_stream(spark, landing, files_per_batch), handler, f"{state}/checkpoint", available_now)
