@@ -78,7 +78,7 @@ def _fresh_report(spark: SparkSession, tables: StaffingTables, params: RunParams
 
 
 def _publish(store: SnapshotStore, rows: DataFrame, run_date: dt.date) -> str:
-    path = f"{store.root}/feed/{run_date.isoformat()}-{store._commit_id()[0]}"
+    path = store.new_folder("feed", run_date.isoformat())
     hist.json_feed(rows).write.mode("errorifexists").text(path)
     return path
 
@@ -108,6 +108,9 @@ def refresh_replace_days(
         merged = history
     else:
         fresh = _fresh_report(spark, tables, params.with_window(start, end), aliased=False)
+        if store_order:
+            # Numbering reads the merged rows twice; stage them so the report runs once.
+            fresh = store.stage(fresh)
         merged = hist.merge_replace_days(history, fresh)
     if store_order:
         merged = number_rows(merged, F.col("day"), merged_order()[1:]).withColumn("row_index", F.col("position") - 1)
@@ -149,9 +152,7 @@ def refresh_from_cutoff(
 
     if up_to_date:
         return RefreshOutcome(run_date, start, end, True, picked and picked["file_name"], False, as_loaded())
-    staging = f"{store.root}/staging/{store._commit_id()[0]}"
-    _fresh_report(spark, tables, params.with_window(start, end), aliased=True).write.parquet(staging)
-    fresh = spark.read.parquet(staging)
+    fresh = store.stage(_fresh_report(spark, tables, params.with_window(start, end), aliased=True))
     if fresh.isEmpty():
         return RefreshOutcome(run_date, start, end, False, picked and picked["file_name"], False, as_loaded())
     kept = loaded.where(F.col("day") < F.lit(start))
@@ -183,7 +184,7 @@ def restate_window_refresh(
     picked = _pick(store, run_date, any_file=False)
     start, end = run_date - dt.timedelta(days=restate_days), run_date - dt.timedelta(days=1)
     history = hist.history_rows(store.read(picked["file_name"], picked["commit"]) if picked else _empty_history(spark))
-    fresh = _fresh_report(spark, tables, params.with_window(start, end), aliased=False)
+    fresh = store.stage(_fresh_report(spark, tables, params.with_window(start, end), aliased=False))
     merged = hist.restate_and_retain(history, fresh, run_date, restate_days, retain_days)
     ordered = number_rows(merged, F.col("day"), report_order()[1:]).withColumn("row_index", F.col("position") - 1)
     written = store.write(ordered.drop("position"), run_date)

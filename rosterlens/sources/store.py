@@ -6,6 +6,8 @@ Layout under ``root``:
 - ``manifest/``: one small file per commit, one row per version it publishes:
   ``version, snapshot_date, data_end, n_rows, commit, committed_at``.
 - ``quarantine/<commit>/``: stored rows that could not be read, when importing.
+- ``staging/<id>/`` and ``feed/<run date>-<id>/``: a run's new rows before merging, and
+  its published JSON feed.
 
 A version is a dated snapshot (``YYYY-MM-DD``) or ``latest``. A commit first writes its
 rows under a folder no reader looks at, then appends its manifest file; readers resolve
@@ -137,6 +139,22 @@ class SnapshotStore:
 
     # Writing ------------------------------------------------------------------------------
 
+    def new_folder(self, kind: str, label: str = "") -> str:
+        """A fresh, unique folder under ``root/<kind>/`` for files that are not versions."""
+        unique = self._commit_id()[0]
+        return f"{self.root}/{kind}/{label + '-' if label else ''}{unique}"
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Writes ``rows`` to a fresh staging folder and reads them back.
+
+        A run computes its new rows once here; every later step (checks, merging,
+        numbering, counting) reads the stored copy instead of recomputing the report, and
+        a lost executor costs a re-read rather than a recomputation from the inputs.
+        """
+        path = self.new_folder("staging")
+        rows.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
     def _commit_id(self) -> tuple[str, int]:
         now = time.time_ns()
         return f"{now:020d}-{uuid.uuid4().hex[:8]}", now
