@@ -21,7 +21,8 @@ def _calendar(t: StaffingTables, p: RunParams) -> DataFrame:
 
 
 def _matches(t: StaffingTables, p: RunParams, distinct: bool = True) -> DataFrame:
-    return roster.roster_demand_match(t.roster, demand.approved_lines(t.staff_requirement, p), p.as_of, distinct, p.days)
+    lines = demand.approved_lines(t.staff_requirement, p)
+    return roster.roster_demand_match(t.roster, lines, p.as_of, distinct, p.days, (p.window_start, p.window_end))
 
 
 def _matched(t: StaffingTables, p: RunParams) -> DataFrame:

@@ -44,7 +44,8 @@ def _demand_and_roster(tables: StaffingTables, params: RunParams, site_codes: Si
     lines = demand.approved_lines(requirements, params)
     demand_days = demand.approved_demand(requirements, params)
     requested = demand.demand_measures(demand.with_workable_count(demand_days, calendar))
-    matches = roster.roster_demand_match(tables.roster, lines, params.as_of, distinct=False, days=params.days)
+    window = (params.window_start, params.window_end)
+    matches = roster.roster_demand_match(tables.roster, lines, params.as_of, False, params.days, window)
     rostered = roster.roster_measures(matches, calendar)
     return requested, rostered
 
@@ -69,7 +70,8 @@ def headcount_report_from_parts(tables: StaffingTables, params: RunParams) -> Da
     calendar = schedules.schedule_calendar(tables.shift_schedule, params)
     days = demand.approved_demand(tables.staff_requirement, params)
     lines = demand.approved_lines(tables.staff_requirement, params)
-    matches = roster.roster_demand_match(tables.roster, lines, params.as_of, distinct=False, days=params.days)
+    window = (params.window_start, params.window_end)
+    matches = roster.roster_demand_match(tables.roster, lines, params.as_of, False, params.days, window)
     present = attendance.present_timecards(attendance.timecard_resolved(tables.timecard, params), params.sites)
     matched = attendance.timecard_assignment_match(present, tables.assignment, params.as_of)
     return assemble_report(

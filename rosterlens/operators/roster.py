@@ -28,6 +28,7 @@ def roster_demand_match(
     as_of: dt.datetime,
     distinct: bool = True,
     days: tuple[dt.date, ...] | None = None,
+    window: tuple[dt.date, dt.date] | None = None,
 ) -> DataFrame:
     """Live bookings matched to approved demand on the same line and day.
 
@@ -36,12 +37,15 @@ def roster_demand_match(
     nothing. Only the overlap of the booking with the clamped line is expanded into days,
     after the join, so long bookings never generate days outside the window. Site,
     contract type and schedule come from the demand side. ``days``, when given, keeps only
-    those days.
+    those days. ``window`` (the run's first and last day) drops bookings that end before it
+    or start after it on the raw columns, so Parquet can skip them; such bookings could not
+    overlap a clamped line anyway.
     """
     lo, hi = F.to_date("from_date"), F.to_date("to_date")
-    bookings = live_roster(roster, as_of).where(
-        F.col("detail_id").isNotNull() & lo.isNotNull() & hi.isNotNull() & (lo <= hi)
-    ).select("person_id", "detail_id", lo.alias("r_lo"), hi.alias("r_hi"))
+    usable = F.col("detail_id").isNotNull() & lo.isNotNull() & hi.isNotNull() & (lo <= hi)
+    if window is not None:
+        usable = usable & (F.col("from_date") <= F.lit(window[1])) & (F.col("to_date") >= F.lit(window[0]))
+    bookings = live_roster(roster, as_of).where(usable).select("person_id", "detail_id", lo.alias("r_lo"), hi.alias("r_hi"))
     joined = bookings.join(lines, bookings["detail_id"] == lines["detail_key"], "inner").select(
         "person_id",
         bookings["detail_id"],
