@@ -31,6 +31,10 @@ DIFF_NEW_FILE = "report_2025-03-26.json"
 DROP_HISTORY_FILE = "report_2025-03-26.json"
 APPEND_HISTORY_FILE = "report_2025-03-17.json"
 
+# Windows of the new report in the drop and append jobs.
+DROP_WINDOW = (dt.date(2025, 3, 20), dt.date(2025, 3, 30))
+APPEND_WINDOW = (dt.date(2025, 3, 17), dt.date(2025, 3, 30))
+
 
 def _ingest(spark: SparkSession, data_dir: str) -> IngestedHistory:
     configure(spark)
@@ -146,13 +150,13 @@ def merge_from_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_refreshed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     history = hist.history_rows(history_of(_ingest(spark, data_dir), DROP_HISTORY_FILE))
-    fresh = _report_over(spark, data_dir, dt.date(2025, 3, 20), dt.date(2025, 3, 30))
+    fresh = _report_over(spark, data_dir, *DROP_WINDOW)
     return hist.drop_refreshed_days(history, fresh)
 
 
 def history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     history = hist.history_rows(history_of(_ingest(spark, data_dir), APPEND_HISTORY_FILE))
-    fresh = hist.as_history(_report_over(spark, data_dir, dt.date(2025, 3, 17), dt.date(2025, 3, 30)))
+    fresh = hist.as_history(_report_over(spark, data_dir, *APPEND_WINDOW))
     return hist.append_rows(history, fresh)
 
 
