@@ -35,6 +35,9 @@ APPEND_HISTORY_FILE = "report_2025-03-17.json"
 DROP_WINDOW = (dt.date(2025, 3, 20), dt.date(2025, 3, 30))
 APPEND_WINDOW = (dt.date(2025, 3, 17), dt.date(2025, 3, 30))
 
+# First run date of the day-by-day replay (it runs through the standard run date).
+REPLAY_FIRST_RUN = dt.date(2025, 2, 1)
+
 
 def _ingest(spark: SparkSession, data_dir: str) -> IngestedHistory:
     configure(spark)
@@ -198,5 +201,5 @@ def restate_window_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_day_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily runs from 2025-02-01 through 2025-03-31, starting with no history."""
     tables, store = _refresh_inputs(spark, data_dir, "refresh-daily", with_history=False)
-    outcome = plans.refresh_day_by_day(spark, tables, store, dt.date(2025, 2, 1), STANDARD_RUN_DATE, STANDARD_RUN)
+    outcome = plans.refresh_day_by_day(spark, tables, store, REPLAY_FIRST_RUN, STANDARD_RUN_DATE, STANDARD_RUN)
     return outcome.rows.select(*hist.HISTORY_COLUMNS)
