@@ -71,32 +71,39 @@ def snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_snapshot_pick(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history the standard run starts from."""
     return hist.latest_snapshot_pick(_ingest(spark, data_dir).files, STANDARD_RUN_DATE)
 
 
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last day each stored history file covers."""
     return hist.high_water_mark(_ingest(spark, data_dir).files)
 
 
 def pending_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days the standard run still has to compute."""
     files = _ingest(spark, data_dir).files
     return hist.pending_window(hist.latest_snapshot_pick(files, STANDARD_RUN_DATE), STANDARD_RUN_DATE)
 
 
 def merged_history_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest stored history numbered in merged order (NULL contract type as 'None')."""
     rows = hist.history_rows(history_of(_ingest(spark, data_dir), LATEST_FILE))
     return hist.sorted_with_position(rows, null_as_text=True)
 
 
 def measure_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each measure of the latest stored history summed per site."""
     return hist.measure_totals(history_of(_ingest(spark, data_dir), LATEST_FILE))
 
 
 def snapshot_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest stored history as one compact JSON document."""
     return hist.json_feed(history_of(_ingest(spark, data_dir), LATEST_FILE))
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys and measures added, removed or changed between two stored history files."""
     ingested = _ingest(spark, data_dir)
     return hist.snapshot_diff(history_of(ingested, DIFF_OLD_FILE), history_of(ingested, DIFF_NEW_FILE))
 
@@ -152,12 +159,14 @@ def merge_from_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_refreshed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored history without the days a newly computed report holds."""
     history = hist.history_rows(history_of(_ingest(spark, data_dir), DROP_HISTORY_FILE))
     fresh = _report_over(spark, data_dir, *DROP_WINDOW)
     return hist.drop_refreshed_days(history, fresh)
 
 
 def history_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored history with newly computed rows appended, missing measures as 0."""
     history = hist.history_rows(history_of(_ingest(spark, data_dir), APPEND_HISTORY_FILE))
     fresh = hist.as_history(_report_over(spark, data_dir, *APPEND_WINDOW))
     return hist.append_rows(history, fresh)
@@ -184,16 +193,19 @@ def _refresh_inputs(spark: SparkSession, data_dir: str, purpose: str, with_histo
 
 
 def refresh_replace_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard daily refresh that replaces days, as saved and read back."""
     tables, store = _refresh_inputs(spark, data_dir, "refresh-replace")
     return plans.refresh_replace_days(spark, tables, store, STANDARD_RUN_DATE, STANDARD_RUN).rows
 
 
 def refresh_from_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard daily refresh that cuts history at the window start, as saved."""
     tables, store = _refresh_inputs(spark, data_dir, "refresh-cutoff")
     return plans.refresh_from_cutoff(spark, tables, store, STANDARD_RUN_DATE, STANDARD_RUN).rows
 
 
 def restate_window_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard refresh that recomputes the last 7 days and keeps 14, as saved."""
     tables, store = _refresh_inputs(spark, data_dir, "refresh-restate")
     return plans.restate_window_refresh(spark, tables, store, STANDARD_RUN_DATE, STANDARD_RUN).rows
 

@@ -60,26 +60,32 @@ def facility_remap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report in published order with a 1-based position, as the feed lists it."""
     return report.report_sorted(_report(spark, data_dir))
 
 
 def refresh_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, sorted distinct days and latest day of the report: what a run logs."""
     return report.refresh_summary(_report(spark, data_dir))
 
 
 def fill_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booked people over requested people per day, site and contract type."""
     return report.fill_rate_daily(_report(spark, data_dir))
 
 
 def attendance_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People present with an assignment over people booked on working days."""
     return report.attendance_rate_daily(_report(spark, data_dir))
 
 
 def understaffed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys where fewer people were booked than requested on working days, with the gap."""
     return report.understaffed_days(_report(spark, data_dir))
 
 
 def contract_mix_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contract type's share of a site-day's booked people."""
     return report.contract_mix_share(_report(spark, data_dir))
 
 
@@ -92,30 +98,36 @@ def top_facilities_by_shortfall(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approved_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved request-line days in the window: the demand both requested measures start from."""
     return demand.approved_demand(_tables(spark, data_dir).staff_requirement, STANDARD_RUN)
 
 
 def requested_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People requested per key on approved lines, whatever their schedule."""
     t = _tables(spark, data_dir)
     return demand.requested_total(demand.approved_demand(t.staff_requirement, STANDARD_RUN))
 
 
 def requested_workable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People requested per key on the working days of each line's live shift cycle."""
     t = _tables(spark, data_dir)
     days = demand.approved_demand(t.staff_requirement, STANDARD_RUN)
     return demand.requested_workable(demand.with_workable_count(days, _calendar(t, STANDARD_RUN)))
 
 
 def rostered_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct people booked per key on approved demand, bookings live at run time."""
     return roster.rostered_total(_matches(_tables(spark, data_dir), STANDARD_RUN, distinct=False))
 
 
 def rostered_workable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct people booked per key on approved demand days that are working days."""
     t = _tables(spark, data_dir)
     return roster.rostered_workable(_matches(t, STANDARD_RUN, distinct=False), _calendar(t, STANDARD_RUN))
 
 
 def attendance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct present employees per key: with an agency, direct, and without an assignment."""
     return attendance.attendance_counts(_matched(_tables(spark, data_dir), STANDARD_RUN))
 
 
@@ -123,57 +135,70 @@ def attendance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requirement_details_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request line with its request's id and site, all statuses and dates."""
     return demand.requirement_details_flat(_tables(spark, data_dir).staff_requirement)
 
 
 def detail_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request line's days inside the window, one row per line and day."""
     return demand.detail_days(_tables(spark, data_dir).staff_requirement, STANDARD_RUN)
 
 
 def active_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site codes with any staffing request, as stored."""
     return demand.active_facilities(_tables(spark, data_dir).staff_requirement)
 
 
 def live_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schedules not deleted, with the cycle days of their workable entries."""
     return schedules.live_schedules(_tables(spark, data_dir).shift_schedule)
 
 
 def workable_shift_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every workable shift entry of every schedule, deleted schedules included."""
     return schedules.workable_shift_entries(_tables(spark, data_dir).shift_schedule)
 
 
 def schedule_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workable entries per live schedule and day of the window."""
     return _calendar(_tables(spark, data_dir), STANDARD_RUN)
 
 
 def live_roster_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings still live at run time."""
     return roster.live_roster(_tables(spark, data_dir).roster, STANDARD_RUN.as_of)
 
 
 def timecard_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timecards in the window with ids lifted out of their structs and the site resolved."""
     return attendance.timecard_resolved(_tables(spark, data_dir).timecard, STANDARD_RUN)
 
 
 def timecard_assignment_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Present cards with their assignment's contract type and agency; deleted assignments dropped."""
     return _matched(_tables(spark, data_dir), STANDARD_RUN)
 
 
 def roster_demand_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live bookings on approved demand, per person, line and day, with site and contract type."""
     return _matches(_tables(spark, data_dir), STANDARD_RUN)
 
 
 def demand_with_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved demand days on a live schedule, with their workable entry count."""
     t = _tables(spark, data_dir)
     days = demand.approved_demand(t.staff_requirement, STANDARD_RUN)
     return demand.demand_with_schedule(days, t.shift_schedule, _calendar(t, STANDARD_RUN))
 
 
 def demand_without_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved demand days whose schedule is missing or deleted: never workable demand."""
     t = _tables(spark, data_dir)
     return demand.demand_without_schedule(demand.approved_demand(t.staff_requirement, STANDARD_RUN), t.shift_schedule)
 
 
 def active_facility_timecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolved timecards at sites that have some staffing request."""
     t = _tables(spark, data_dir)
     resolved = attendance.timecard_resolved(t.timecard, STANDARD_RUN)
     return attendance.restrict_to_facilities(resolved, demand.active_facilities(t.staff_requirement))
@@ -183,6 +208,7 @@ def active_facility_timecards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overbooked_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line-days with more distinct people booked than requested."""
     t = _tables(spark, data_dir)
     return people.overbooked_details(
         _matches(t, STANDARD_RUN, distinct=False), demand.approved_demand(t.staff_requirement, STANDARD_RUN)
@@ -190,43 +216,52 @@ def overbooked_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def no_show_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People booked on a working day at a site with no present card there that day."""
     t = _tables(spark, data_dir)
     booked = roster.workable_bookings(_matches(t, STANDARD_RUN, distinct=False), _calendar(t, STANDARD_RUN))
     return people.no_show_people(booked, _matched(t, STANDARD_RUN))
 
 
 def unrostered_present(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees present at a site on a day without a live booking there."""
     t = _tables(spark, data_dir)
     return people.unrostered_present(_matched(t, STANDARD_RUN), _matches(t, STANDARD_RUN, distinct=False))
 
 
 def weekly_distinct_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct people booked and present per ISO week, site and contract type."""
     t = _tables(spark, data_dir)
     return people.weekly_distinct_headcount(_matches(t, STANDARD_RUN, distinct=False), _matched(t, STANDARD_RUN))
 
 
 def monthly_distinct_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct people booked and present per month and site."""
     t = _tables(spark, data_dir)
     return people.monthly_distinct_people(_matches(t, STANDARD_RUN, distinct=False), _matched(t, STANDARD_RUN))
 
 
 def provider_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct present employees per day, site and staffing agency."""
     return people.provider_attendance(_matched(_tables(spark, data_dir), STANDARD_RUN))
 
 
 def facility_day_distinct_present(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct present people per site and day, across contract types and groups."""
     return people.facility_day_distinct_present(_matched(_tables(spark, data_dir), STANDARD_RUN))
 
 
 def person_multi_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees counted in two or more report cells on one day."""
     return people.person_multi_bucket(_matched(_tables(spark, data_dir), STANDARD_RUN))
 
 
 def approx_present_distinct_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct present employees per site and month, for long spans."""
     return people.approx_present_distinct_month(_matched(_tables(spark, data_dir), STANDARD_RUN))
 
 
 def approx_rostered_distinct_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct people booked per site and ISO week."""
     return people.approx_rostered_distinct_week(_matches(_tables(spark, data_dir), STANDARD_RUN, distinct=False))
 
 
@@ -234,16 +269,19 @@ def approx_rostered_distinct_week(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def nested_input_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the five staffing inputs, each read with its declared schema."""
     configure(spark)
     return scan_inputs(spark, data_dir)
 
 
 def roster_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings whose line id matches no request line, with the likely cause."""
     t = _tables(spark, data_dir)
     return roster.roster_orphans(t.roster, t.staff_requirement)
 
 
 def timecard_exclusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many timecards each attendance rule removes."""
     t = _tables(spark, data_dir)
     return attendance.timecard_exclusion_counts(
         attendance.timecard_resolved(t.timecard, STANDARD_RUN), t.assignment, STANDARD_RUN
@@ -251,21 +289,26 @@ def timecard_exclusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_timecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timecards stored more than once, identical in every column."""
     return attendance.duplicate_timecards(_tables(spark, data_dir).timecard)
 
 
 def requirement_interval_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request lines per site by the shape of their date range."""
     return demand.requirement_interval_quality(_tables(spark, data_dir).staff_requirement)
 
 
 def schedule_pattern_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schedules whose pattern is not a clean cycle, one flag per problem."""
     return schedules.schedule_pattern_check(_tables(spark, data_dir).shift_schedule)
 
 
 def unknown_site_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site codes in requests and timecards that are not clean known codes."""
     t = _tables(spark, data_dir)
     return sites.unknown_site_codes(t.staff_requirement, t.timecard, t.facility_alias)
 
 
 def late_timecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timecards that arrived after their day had been reported."""
     return attendance.late_timecards(_tables(spark, data_dir).timecard, STANDARD_RUN)
