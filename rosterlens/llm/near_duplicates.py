@@ -10,6 +10,7 @@ the full shingle sets, and confirmed links are joined into groups.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +29,8 @@ MIN_SIMILARITY = 0.75
 
 _seeds = np.random.Generator(np.random.PCG64(7))
 _BIN_BITS = np.uint64(64 - (BINS.bit_length() - 1))
-# For each bin, all bins in an order of its own: where it borrows from when it is empty.
-_BORROW = np.stack([_seeds.permutation(BINS) for _ in range(BINS)])
+# For each bin, all bins in an order of its own, itself first: an empty bin takes the first filled one.
+_BORROW = np.stack([[own, *_seeds.permutation(np.delete(np.arange(BINS), own))] for own in range(BINS)])
 _BAND_VALUES = _seeds.integers(1, 2**63, BAND_BINS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BAND_SALT = _seeds.integers(1, 2**63, BINS // BAND_BINS, dtype=np.uint64)
 
@@ -104,21 +105,23 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
     return pairs.join(right, "b").join(left, "a").where(close).where(common >= F.lit(threshold) * whole).select("a", "b")
 
 
-def _links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def _links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame | None:
     """``(node, component)`` of all documents with a confirmed link.
 
-    In each round every bucket that still holds more than one group compares its members with
-    its next central document. The rounds end when one of them finds no further link.
+    The first round compares every member of a bucket with the heaviest one. Buckets that still
+    hold more than one group go on with centres drawn anew in each round and each bucket, so two
+    similar documents that share many buckets soon meet in one of them. The rounds end when one of
+    them finds no further link.
     """
-    centre = F.struct("weight", "id")
-    links, groups = None, None
-    rest = members.withColumn("part", F.col("id"))
-    past = None
-    while True:
-        candidates = rest if past is None else rest.join(past, "bucket").where(centre < F.col("centre")).drop("centre")
-        centres = candidates.groupBy("bucket").agg(F.max(F.struct("weight", "id", "part")).alias("top"))
+    links, groups, rest = None, None, members.withColumn("part", F.col("id"))
+    for turn in itertools.count():
+        draws = [F.col("weight")] if turn == 0 else [F.xxhash64("bucket", "id", F.lit(2 * turn + k)) for k in (0, 1)]
+        centres = rest.groupBy("bucket").agg(
+            F.array_distinct(F.array(*(F.max(F.struct(draw.alias("draw"), "id", "part")) for draw in draws))).alias("tops")
+        )
         pairs = (
             rest.join(centres, "bucket")
+            .select("id", "part", F.explode("tops").alias("top"))
             .where(F.col("part") != F.col("top.part"))
             .select(F.least("id", "top.id").alias("a"), F.greatest("id", "top.id").alias("b"))
             .distinct()
@@ -132,10 +135,7 @@ def _links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
             "bucket", "id", "weight", F.coalesce("component", "id").alias("part")
         )
         split = named.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-        past_now = centres.select("bucket", F.struct("top.weight", "top.id").alias("centre"))
         rest = stored(named.join(split.select("bucket"), "bucket"), "buckets")
-        past = past_now if past is None else past_now.union(past).groupBy("bucket").agg(F.min("centre").alias("centre"))
-        past = stored(past, "centres")
 
 
 def near_duplicate_groups(
