@@ -18,12 +18,9 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
     lowest = pairs.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
     met = pairs.join(lowest, "a")
     if larger:
-        moved = met.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b"))
-    else:
-        moved = met.select(F.col("b").alias("a"), F.col("low").alias("b")).union(
-            lowest.select("a", F.col("low").alias("b"))
-        )
-    return moved.where(F.col("a") != F.col("b")).distinct()
+        return met.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b"))
+    moved = met.select(F.explode(F.array(F.struct("b", "low"), F.struct(F.col("a").alias("b"), "low"))).alias("link"))
+    return moved.select(F.col("link.b").alias("a"), F.col("link.low").alias("b")).where("a != b").distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -35,14 +32,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     the links. A node with very many links is one partial row per task in the aggregate, and a
     join key whose partition Spark can split.
     """
-    links = stored(links.where("a != b").select("a", "b").distinct(), "links")
-    seen = None
+    links = links.where("a != b").select("a", "b")
     while True:
         links = stored(_star(_star(links, larger=True), larger=False), "links")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if tuple(state) == seen:
+        # Done when every node has one link, to a node that has none of its own.
+        ends = links.select(F.col("a").alias("node"), F.lit(1).alias("n")).union(links.select("b", F.lit(0)).distinct())
+        if ends.groupBy("node").agg(F.sum("n").alias("n"), F.count("*").alias("sides")).where("sides > 1").isEmpty():
             break
-        seen = tuple(state)
     lows = links.select(F.col("b").alias("node")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         lows.select("node", F.col("node").alias("component"))

@@ -10,7 +10,6 @@ the full shingle sets, and confirmed links are joined into groups.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -102,40 +101,39 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
     common = F.size(F.array_intersect("a_set", "b_set"))
     whole = F.size("a_set") + F.size("b_set") - common
     close = F.least(F.size("a_set"), F.size("b_set")) >= F.lit(threshold) * F.greatest(F.size("a_set"), F.size("b_set"))
-    return pairs.join(right, "b").join(left, "a").where(close).where(common >= F.lit(threshold) * whole).select("a", "b")
+    met = pairs.join(right, "b").join(left, "a").where(close).where(common >= F.lit(threshold) * whole)
+    return met.select(*pairs.columns)
 
 
-def _links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame | None:
-    """``(node, component)`` of all documents with a confirmed link.
+def _links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """``(a, b)`` for pairs of documents that are near copies, enough of them to join every group.
 
-    The first round compares every member of a bucket with the heaviest one. Buckets that still
-    hold more than one group go on with centres drawn anew in each round and each bucket, so two
-    similar documents that share many buckets soon meet in one of them. The rounds end when one of
-    them finds no further link.
+    The first round compares every member of a bucket with the heaviest one. A linked document then
+    goes by the name of its heaviest neighbour. In the second round, buckets in which more than one
+    name is left draw two centres each, anew in every bucket: similar documents share many buckets,
+    so pairs that met in none of the first centres meet in one of these.
     """
-    links, groups, rest = None, None, members.withColumn("part", F.col("id"))
-    for turn in itertools.count():
-        draws = [F.col("weight")] if turn == 0 else [F.xxhash64("bucket", "id", F.lit(2 * turn + k)) for k in (0, 1)]
-        centres = rest.groupBy("bucket").agg(
-            F.array_distinct(F.array(*(F.max(F.struct(draw.alias("draw"), "id", "part")) for draw in draws))).alias("tops")
-        )
+    links, rest = None, members.withColumn("part", F.col("id"))
+    for draws in ([F.col("weight")], [F.xxhash64("bucket", "id", F.lit(k)) for k in (1, 2)]):
+        tops = [F.max(F.struct(draw.alias("draw"), "id", "weight", "part")) for draw in draws]
+        one_name = F.lit(False) if links is None else F.min("part") == F.max("part")
+        centres = rest.groupBy("bucket").agg(F.array(*tops).alias("tops"), one_name.alias("done")).where(~F.col("done"))
+        here, top = F.struct("weight", "id"), F.struct("top.weight", "top.id")
         pairs = (
             rest.join(centres, "bucket")
-            .select("id", "part", F.explode("tops").alias("top"))
+            .select("id", "weight", "part", F.explode("tops").alias("top"))
             .where(F.col("part") != F.col("top.part"))
-            .select(F.least("id", "top.id").alias("a"), F.greatest("id", "top.id").alias("b"))
+            .select(F.least(here, top).alias("low"), F.greatest(here, top).alias("high"))
+            .select(F.col("low.id").alias("a"), F.col("high.id").alias("b"), F.col("high.weight").alias("weight"))
             .distinct()
         )
         found = stored(_confirmed(pairs, sets, threshold), "pairs")
-        if found.isEmpty():
-            return groups
         links = found if links is None else links.union(found)
-        groups = stored(connected_components(links), "groups")
-        named = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-            "bucket", "id", "weight", F.coalesce("component", "id").alias("part")
+        names = links.groupBy("a").agg(F.max(F.struct("weight", "b"))["b"].alias("name"))
+        rest = members.join(names.withColumnRenamed("a", "id"), "id", "left").select(
+            *members.columns, F.coalesce("name", "id").alias("part")
         )
-        split = named.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-        rest = stored(named.join(split.select("bucket"), "bucket"), "buckets")
+    return links.select("a", "b")
 
 
 def near_duplicate_groups(
@@ -171,13 +169,8 @@ def near_duplicate_groups(
         rows.join(wanted, "id").mapInArrow(_sets, f"id {rows.schema['id'].dataType.simpleString()}, shingles array<long>"),
         "shingle-sets",
     )
-    groups = _links(members, sets, threshold)
-    names = classes.select("digest", "id")
-    if groups is not None:
-        names = names.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-            "digest", F.coalesce("component", "id").alias("id")
-        )
-    names = names.withColumnRenamed("id", "component_id")
+    groups = connected_components(_links(members, sets, threshold)).withColumnRenamed("node", "id")
+    names = classes.join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     return (
         signed.drop("bands")
         .join(names, "digest", "left")

@@ -30,6 +30,7 @@ from rosterlens.llm.batches import slices
 from rosterlens.llm.shingles import mix
 
 BUCKET_KEYS = 4
+SLICE_BYTES = 32 << 20  # text tokenized at once; larger slices hold fewer different words each
 SPARE = 0.25  # slots beyond the keys while buckets are placed; keys that land there move into gaps
 SHARDS_SCHEMA = "name string, first_key long, last_key long, n_keys long, n_tokens long, width int"
 
@@ -83,7 +84,10 @@ def fingerprints(keys: np.ndarray) -> np.ndarray:
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder if "://" in folder else f"file://{os.path.abspath(folder)}")
+    """The file system of a folder and the path there. Hadoop writes local paths as ``file:/path``."""
+    if "://" in folder and not folder.startswith("file:"):
+        return fs.FileSystem.from_uri(folder)
+    return fs.LocalFileSystem(), "/" + os.path.abspath(folder.removeprefix("file:")).lstrip("/")
 
 
 def _opens(raw: np.ndarray) -> np.ndarray:
@@ -183,7 +187,7 @@ def write_token_shards(
         name, keys, lengths = uuid.uuid4().hex, [], []
         out = None
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 if out is None:
                     store.create_dir(path, recursive=True)
                     out = store.open_output_stream(f"{path}/{name}.ids")
