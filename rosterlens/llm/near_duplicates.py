@@ -110,11 +110,11 @@ def _links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
     The first round compares every member of a bucket with the heaviest one. A linked document then
     goes by the name of its heaviest neighbour. In the second round, buckets in which more than one
-    name is left draw two centres each, anew in every bucket: similar documents share many buckets,
+    name is left draw four centres each, anew in every bucket: similar documents share many buckets,
     so pairs that met in none of the first centres meet in one of these.
     """
     links, rest = None, members.withColumn("part", F.col("id"))
-    for draws in ([F.col("weight")], [F.xxhash64("bucket", "id", F.lit(k)) for k in (1, 2)]):
+    for draws in ([F.col("weight")], [F.xxhash64("bucket", "id", F.lit(k)) for k in range(4)]):
         tops = [F.max(F.struct(draw.alias("draw"), "id", "weight", "part")) for draw in draws]
         one_name = F.lit(False) if links is None else F.min("part") == F.max("part")
         centres = rest.groupBy("bucket").agg(F.array(*tops).alias("tops"), one_name.alias("done")).where(~F.col("done"))
