@@ -72,35 +72,16 @@ def timecard_assignment_match(present: DataFrame, assignments: DataFrame, as_of:
     without assignment. The filter runs after the left join, so a card on a deleted
     assignment is dropped rather than turned into an unmatched one.
 
-    Cards without an assignment id skip the join: in a hash-partitioned join all NULL keys
-    would land in one task.
+    The cards are read once. Those without an assignment id go through the left join too;
+    adaptive execution splits the partition in which their NULL keys meet.
     """
-    with_id = present.where(F.col("assignment_id").isNotNull())
-    without_id = present.where(F.col("assignment_id").isNull())
     known = live_assignments(assignments, as_of)
-    joined = (
-        with_id.join(known, with_id["assignment_id"] == known["_assignment_key"], "left")
+    return (
+        present.join(known, present["assignment_id"] == known["_assignment_key"], "left")
         .where(F.col("_assignment_key").isNull() | F.col("_live"))
-        .select(
-            "employee_id",
-            "day",
-            "facility_id",
-            "assignment_id",
-            "contract_type",
-            "provider_id",
-            F.col("_assignment_key").isNotNull().alias("matched"),
-        )
-    )
-    unassigned = without_id.select(
-        "employee_id",
-        "day",
-        "facility_id",
-        "assignment_id",
-        F.lit(None).cast("string").alias("contract_type"),
-        F.lit(None).cast("long").alias("provider_id"),
-        F.lit(False).alias("matched"),
+        .withColumn("matched", F.col("_assignment_key").isNotNull())
+        .select(*MATCH_COLUMNS)
     )
-    return joined.unionByName(unassigned)
 
 
 def attendance_bucket():
@@ -149,22 +130,14 @@ def timecard_exclusion_counts(resolved: DataFrame, assignments: DataFrame, param
         .when(F.col("facility_id").isNull(), "no_site")
         .when(~site_allowed(F.col("facility_id"), params.sites), "other_site")
     )
-    staged = resolved.withColumn("_stage", stage)
-    candidates = staged.where(F.col("_stage").isNull() & F.col("assignment_id").isNotNull())
-    settled = staged.where(F.col("_stage").isNotNull() | F.col("assignment_id").isNull()).select(
-        "day", F.coalesce(F.col("_stage"), F.lit("kept")).alias("_stage")
-    )
     known = live_assignments(assignments, params.as_of)
-    checked = candidates.join(known, candidates["assignment_id"] == known["_assignment_key"], "left").select(
+    staged = resolved.join(known, resolved["assignment_id"] == known["_assignment_key"], "left").select(
         "day",
-        F.when(F.col("_assignment_key").isNotNull() & ~F.col("_live"), "dead_assignment")
-        .otherwise("kept")
-        .alias("_stage"),
+        F.coalesce(stage, F.when(~F.col("_live"), F.lit("dead_assignment")), F.lit("kept")).alias("_stage"),
     )
     buckets = ["deleted", "absent", "no_site", "other_site", "dead_assignment", "kept"]
     return (
-        settled.unionByName(checked)
-        .groupBy("day")
+        staged.groupBy("day")
         .agg(
             F.count(F.lit(1)).alias("total"),
             *[F.count_if(F.col("_stage") == b).alias(b) for b in buckets],

@@ -22,7 +22,7 @@ def number_rows(df: DataFrame, bucket: Column, order: list[Column], name: str =
     ``bucket`` is a coarse leading part of the ordering (a day, or a segment and a day).
     Rows are numbered within their bucket by a window partitioned on it, and each bucket
     is offset by the row count of all earlier buckets. Only the per-bucket counts pass
-    through a single task, never the rows, so numbering stays distributed as long as no
+    through a single task, never the rows (a NULL bucket comes first), so numbering stays distributed as long as no
     single bucket is huge.
     """
     tagged = df.withColumn("_bucket", bucket)
@@ -35,7 +35,8 @@ def number_rows(df: DataFrame, bucket: Column, order: list[Column], name: str =
     )
     numbered = tagged.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
     return (
-        numbered.join(offsets, "_bucket")
+        numbered.join(offsets, numbered["_bucket"].eqNullSafe(offsets["_bucket"]))
+        .drop(offsets["_bucket"])
         .withColumn(name, (F.col("_offset") + F.col("_rn")).cast("long"))
         .drop("_bucket", "_offset", "_rn")
     )

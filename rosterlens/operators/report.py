@@ -38,7 +38,7 @@ def sort_report(report: DataFrame) -> DataFrame:
     return report.orderBy(*report_order())
 
 
-def _demand_and_roster(tables: StaffingTables, params: RunParams, site_codes: SiteCodes = None):
+def _demand_and_roster(tables: StaffingTables, params: RunParams, site_codes: DataFrame | None = None):
     requirements = keep_sites(tables.staff_requirement, "facility", site_codes)
     calendar = schedules.schedule_calendar(tables.shift_schedule, params)
     lines = demand.approved_lines(requirements, params)
@@ -105,46 +105,26 @@ def remap_facilities(report: DataFrame, aliases: DataFrame, keep_source: bool =
     return out
 
 
-# Site codes to keep: a literal list (pushed into the Parquet scans as an ``In`` filter),
-# a one-column ``facility_id`` frame (applied as a semi-join), or None for every site.
-SiteCodes = "tuple[str, ...] | DataFrame | None"
-
-# Largest code list that is brought to the driver and pushed into the scans as literals.
-MAX_LITERAL_SITE_CODES = 10_000
-
-
-def keep_sites(df: DataFrame, column: str, codes: SiteCodes) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is exactly one of ``codes``."""
+def keep_sites(df: DataFrame, column: str, codes: DataFrame | None) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is exactly one of ``codes.facility_id``; all rows for None."""
     if codes is None:
         return df
-    if isinstance(codes, tuple):
-        return df.where(site_allowed(F.col(column), codes))
-    return df.join(codes.select(F.col("facility_id").alias(column)), column, "left_semi")
+    return df.join(codes.select(F.col("facility_id").alias(column)), column, "left_semi").select(*df.columns)
 
 
-def source_codes_for(spark: SparkSession, aliases: DataFrame, sites) -> SiteCodes:
-    """Stored site codes whose relabelled code is on the allow-list.
+def source_codes_for(spark: SparkSession, aliases: DataFrame, sites) -> DataFrame | None:
+    """Stored site codes whose relabelled code is on the allow-list, as ``facility_id``.
 
     The allow-list is checked after relabelling; this inverse lets the inputs be filtered
-    before aggregating instead. ``None`` when every site is allowed. The codes come from
-    the site list and the alias table, both one row per site; when there are at most
-    :data:`MAX_LITERAL_SITE_CODES` of them they are returned as a tuple so the filter
-    reaches the scans, otherwise as a frame to semi-join on.
+    before aggregating instead. ``None`` when every site is allowed.
     """
     if sites is None:
         return None
-    sites = tuple(sites)
-    if not sites:
-        return ()
-    allowed = spark.range(1).select(F.explode(F.array(*[F.lit(s) for s in sites])).alias("facility_id"))
+    allowed = spark.createDataFrame([(s,) for s in sites], "facility_id string")
     targets = alias_targets(aliases)
     plain = allowed.join(targets, allowed["facility_id"] == targets["alias_code"], "left_anti")
     legacy = targets.where(site_allowed(F.col("_alias_target"), sites)).select(F.col("alias_code").alias("facility_id"))
-    codes = plain.unionByName(legacy).distinct()
-    found = codes.limit(MAX_LITERAL_SITE_CODES + 1).collect()
-    if len(found) <= MAX_LITERAL_SITE_CODES:
-        return tuple(sorted(r["facility_id"] for r in found))
-    return codes
+    return plain.unionByName(legacy).distinct()
 
 
 def headcount_report_aliased(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Clean site codes are FC01 to FC30, written exactly so.
-KNOWN_SITE_PATTERN = r"^FC(0[1-9]|[12][0-9]|30)$"
+KNOWN_SITE_PATTERN = r"\AFC(0[1-9]|[12][0-9]|30)\z"
 
 
 def unknown_site_codes(requirements: DataFrame, timecards: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -153,14 +153,15 @@ STORED_ROW = T.StructType(
     ]
 )
 
+# The rows of a file are first read as text, each element on its own.
 STORED_ENVELOPE = T.StructType(
     [
-        T.StructField("rows", T.ArrayType(STORED_ROW)),
+        T.StructField("rows", T.ArrayType(T.StringType())),
         T.StructField("data_end", T.StringType()),
     ]
 )
 
-STORED_BARE_ARRAY = T.ArrayType(STORED_ROW)
+STORED_BARE_ARRAY = T.ArrayType(T.StringType())
 
 # Typed history rows, as the merge and export steps use them.
 HISTORY_ROW = T.StructType(

@@ -20,6 +20,10 @@ MEASURES = schemas.MEASURE_FIELDS
 HISTORY_COLUMNS = ["day", "facility_id", "contract_type", *MEASURES]
 
 
+# A cast alone would also accept ``12d`` or ``NaN``.
+PLAIN_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,2})?\z"
+
+
 def _stored_day(text: Column) -> Column:
     return F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
 
@@ -45,7 +49,19 @@ def parse_files(catalogue: DataFrame) -> DataFrame:
         .otherwise(F.json_object_keys(payload).isNotNull())
         .alias("readable"),
     )
-    latest_day = F.array_max(F.transform(F.col("rows"), lambda r: _stored_day(r["day"])))
+    # Each element is parsed by itself, so one that is no row spoils no other.
+    parsed = parsed.withColumn(
+        "rows",
+        F.transform(
+            "rows",
+            lambda text: F.struct(
+                F.from_json(text, schemas.STORED_ROW).alias("row"),
+                F.coalesce(F.ltrim(text).startswith("{"), F.lit(False)).alias("is_row"),
+                text.alias("text"),
+            ),
+        ),
+    )
+    latest_day = F.array_max(F.transform(F.col("rows"), lambda r: _stored_day(r["row"]["day"])))
     return parsed.select(
         "file_name",
         "snapshot_date",
@@ -60,7 +76,7 @@ def parse_files(catalogue: DataFrame) -> DataFrame:
 
 def _measure_problem(text: Column) -> Column:
     trimmed = F.trim(text)
-    return trimmed.isNotNull() & (trimmed != "") & trimmed.try_cast("double").isNull()
+    return trimmed.isNotNull() & (trimmed != "") & ~trimmed.rlike(PLAIN_NUMBER)
 
 
 def _measure_value(text: Column) -> Column:
@@ -86,8 +102,8 @@ def ingest_snapshots(catalogue: DataFrame) -> IngestedHistory:
     """
     files = parse_files(catalogue)
     exploded = files.where("readable").select(
-        "file_name", "snapshot_date", F.posexplode("rows").alias("row_index", "r")
-    )
+        "file_name", "snapshot_date", F.posexplode("rows").alias("row_index", "element")
+    ).withColumn("r", F.col("element.row"))
     bad_measures = F.filter(
         F.array(*[F.when(_measure_problem(F.col(f"r.{m}")), F.lit(m)) for m in MEASURES]), lambda x: x.isNotNull()
     )
@@ -97,7 +113,8 @@ def ingest_snapshots(catalogue: DataFrame) -> IngestedHistory:
         "snapshot_date",
         "row_index",
         "r",
-        F.when(bad_day, F.concat(F.array(F.lit("day")), bad_measures)).otherwise(bad_measures).alias("_bad"),
+        F.col("element.text").alias("text"),
+        F.when(~F.col("element.is_row"), F.array(F.lit("row"))).when(bad_day, F.concat(F.array(F.lit("day")), bad_measures)).otherwise(bad_measures).alias("_bad"),
     )
     rows = checked.where(F.size("_bad") == 0).select(
         "file_name",
@@ -112,7 +129,7 @@ def ingest_snapshots(catalogue: DataFrame) -> IngestedHistory:
         "file_name",
         F.col("row_index").cast("long").alias("row_index"),
         F.concat(F.lit("unreadable "), F.array_join("_bad", ", ")).alias("reason"),
-        F.to_json("r").alias("stored_row"),
+        F.col("text").alias("stored_row"),
     )
     bad_files = files.where(~F.col("readable")).select(
         "file_name",

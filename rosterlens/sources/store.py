@@ -94,7 +94,9 @@ class SnapshotStore:
             return self._known
         try:
             self.manifest().limit(1).collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
         self._known = True
         return True
@@ -120,9 +122,8 @@ class SnapshotStore:
     def read_all_dated(self) -> DataFrame:
         """Every dated version's rows (its newest commit only) with its ``snapshot_date``.
 
-        One scan of the data folder joined to the resolved manifest: the manifest has one
-        row per version (a few thousand for years of daily runs), so it is broadcast and
-        its (commit, version) pairs prune the scan's partitions at run time.
+        One scan of the data folder joined to the resolved manifest, whose (commit, version)
+        pairs prune the scan's partitions at run time.
         """
         empty = self.spark.createDataFrame([], ROW_SCHEMA).drop("version").withColumn(
             "snapshot_date", F.lit(None).cast("date")
@@ -135,7 +136,7 @@ class SnapshotStore:
             .select("commit", F.col("file_name").alias("version"), "snapshot_date")
         )
         stored = self.spark.read.schema(STORED_SCHEMA).parquet(f"{self.root}/data")
-        return stored.join(F.broadcast(dated), ["commit", "version"]).select(*empty.columns)
+        return stored.join(dated, ["commit", "version"]).select(*empty.columns)
 
     # Writing ------------------------------------------------------------------------------
 
@@ -176,7 +177,9 @@ class SnapshotStore:
         ).withColumn("version", F.explode(F.array(*[F.lit(n) for n in names])))
         tagged.write.mode("errorifexists").partitionBy("version").parquet(f"{self.root}/data/commit={commit}")
         summary = stats.get
-        entries = [(n, snapshot_date, summary["data_end"], summary["n_rows"], commit, now) for n in names]
+        # The latest copy has no date of its own: a run resumes from it however old it is.
+        dates = {LATEST: None}
+        entries = [(n, dates.get(n, snapshot_date), summary["data_end"], summary["n_rows"], commit, now) for n in names]
         self._append_manifest(entries)
         self._known = True
         return {"commit": commit, "n_rows": summary["n_rows"], "data_end": summary["data_end"]}

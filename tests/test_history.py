@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterlens.operators import history as hist
+from rosterlens.operators.ordering import number_rows
 from rosterlens.params import MEASURES
 from rosterlens.plans.refresh import window_after
 from rosterlens.session import fresh_work_dir
@@ -141,3 +142,18 @@ def test_store_versions_are_atomic_and_reruns_replace_only_their_own(spark):
     assert store.read("2024-01-03").count() == 2
     dated = store.read_all_dated().groupBy("snapshot_date").count().collect()
     assert {(r["snapshot_date"], r["count"]) for r in dated} == {(D(2024, 1, 3), 2), (D(2024, 1, 4), 4)}
+
+
+def test_elements_and_numbers_that_cannot_be_read_are_set_aside_alone(spark):
+    # The file is made up for this test.
+    payload = '[7, {"day": "2025-01-01", "facility_id": "FC03", "requested_workable": "12d"}, {"day": "2025-01-02"}, null]'
+    schema = "file_name string, snapshot_date date, payload string"
+    found = ingest_snapshots(spark.createDataFrame([("a.json", None, payload)], schema))
+    assert [r["row_index"] for r in found.rows.collect()] == [2]
+    assert sorted(r["row_index"] for r in found.quarantine.collect()) == [0, 1, 3]
+
+
+def test_rows_without_a_bucket_are_numbered_first(spark):
+    rows = spark.createDataFrame([(None, 1), (5, 2), (None, 3)], "bucket int, n int")
+    numbered = number_rows(rows, F.col("bucket"), [F.col("n").asc()]).collect()
+    assert sorted((r["n"], r["position"]) for r in numbered) == [(1, 1), (2, 3), (3, 2)]

@@ -187,15 +187,20 @@ def test_legacy_codes_relabel_without_merging(spark):
     aliases = spark.createDataFrame([("LEG11", "FC11"), ("OLD30", "FC30")], schemas.FACILITY_ALIAS)
     rows = report.remap_facilities(rep, aliases).collect()
     assert sorted((r["facility_id"], r["requested_total"]) for r in rows) == [("FC11", 1), ("FC11", 2), ("FC30", 3)]
-    assert report.source_codes_for(spark, aliases, ("FC11",)) == ("FC11", "LEG11")
+    codes = report.source_codes_for(spark, aliases, ("FC11",)).collect()
+    assert sorted(r["facility_id"] for r in codes) == ["FC11", "LEG11"]
 
 
-def test_site_codes_over_the_literal_bound_are_semi_joined(spark, monkeypatch):
+def test_inputs_are_kept_by_exact_site_code(spark):
     aliases = spark.createDataFrame([("LEG11", "FC11"), ("OLD30", "FC30")], schemas.FACILITY_ALIAS)
     cards = spark.createDataFrame([("FC11",), ("LEG11",), ("OLD30",), (" FC11",), (None,)], "facility_id string")
-    literal = report.source_codes_for(spark, aliases, ("FC11",))
-    monkeypatch.setattr(report, "MAX_LITERAL_SITE_CODES", 1)
-    joined = report.source_codes_for(spark, aliases, ("FC11",))
-    assert not isinstance(joined, tuple)
-    kept = [sorted(r["facility_id"] for r in report.keep_sites(cards, "facility_id", c).collect()) for c in (literal, joined)]
-    assert kept == [["FC11", "LEG11"], ["FC11", "LEG11"]]
+    kept = report.keep_sites(cards, "facility_id", report.source_codes_for(spark, aliases, ("FC11",))).collect()
+    assert sorted(r["facility_id"] for r in kept) == ["FC11", "LEG11"]
+
+
+def test_present_counts_read_the_timecards_once(spark, sf0001):
+    from rosterlens.jobs import report_jobs
+
+    for job in (report_jobs.attendance_counts, report_jobs.timecard_exclusion_counts):
+        plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("applied_for#") and len([x for x in plan.splitlines() if "Relation" in x and "applied_for" in x]) == 1
