@@ -30,6 +30,7 @@ EXAMPLE_WORDS = 4_000  # of each kind
 DISGUISED = 100  # insults that are also learned with a letter put in or left out
 GAP_PRICE = 0.6  # factor for each letter that a group leaves out
 REACH = 6  # letters a group of four spans at most
+WORDS_AT_ONCE = 16_384  # different words judged together, which bounds the memory of a task
 FLOOR = -1.0  # words beyond the margin of the clean side all count the same
 
 _SYMBOLS = 40
@@ -158,7 +159,9 @@ class ToxicityModel:
         sized = pa.array([data[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)], pa.binary()).dictionary_encode()
         _, bounds, packed = sized.dictionary.buffers()
         bounds = np.frombuffer(bounds, np.int32)[: len(sized.dictionary) + 1].astype(np.int64)
-        different = self.word_margins(np.frombuffer(packed, np.uint8), bounds[:-1], bounds[1:])
+        letters, places = np.frombuffer(packed, np.uint8), np.arange(0, len(bounds) - 1, WORDS_AT_ONCE)
+        parts = [(bounds[at : at + WORDS_AT_ONCE], bounds[at + 1 : at + 1 + WORDS_AT_ONCE]) for at in places.tolist()]
+        different = np.concatenate([self.word_margins(letters, first[: len(last)], last) for first, last in parts])
         every = different[sized.indices.to_numpy(zero_copy_only=False)]
         filled = np.flatnonzero(counts)
         first = (np.cumsum(counts) - counts)[filled]
