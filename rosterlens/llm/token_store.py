@@ -30,7 +30,8 @@ from rosterlens.llm.batches import slices
 from rosterlens.llm.shingles import mix
 
 BUCKET_KEYS = 4
-SLICE_BYTES = 32 << 20  # text tokenized at once; larger slices hold fewer different words each
+SLICE_BYTES = 16 << 20  # text taken at once; larger slices repeat more of their words
+ROW_BYTES = 1 << 19  # of different words that the tokenizer gets in one call
 SPARE = 0.25  # slots beyond the keys while buckets are placed; keys that land there move into gaps
 SHARDS_SCHEMA = "name string, first_key long, last_key long, n_keys long, n_tokens long, width int"
 
@@ -143,9 +144,12 @@ class TextTokenizer:
         inner = (sizes > 1) & (seen[offs[:-1]] == 32)
         start, last = offs[:-1][inner], offs[1:][inner] - 1
         inner[inner] = _opens(seen)[start + 1] & _closes(seen)[last]
-        row = seen[: offs[-1]][np.repeat(inner, sizes)].tobytes().decode()
-        ids = np.array(self.tokenizer.encode(row, add_special_tokens=False).ids, np.int64)
-        id_ends = np.searchsorted(np.cumsum(self.widths[ids]), np.cumsum(sizes[inner]), "right") if len(ids) else []
+        row, ends = seen[: offs[-1]][np.repeat(inner, sizes)].tobytes(), np.cumsum(sizes[inner])
+        stops = [0, *ends[np.flatnonzero(np.diff(ends // ROW_BYTES, append=-1))].tolist()] if len(ends) else [0]
+        rows = [row[at:end].decode() for at, end in zip(stops, stops[1:])]
+        found = [np.array(self.tokenizer.encode(r, add_special_tokens=False).ids, np.int64) for r in rows]
+        ids = np.concatenate([np.empty(0, np.int64), *found])
+        id_ends = np.searchsorted(np.cumsum(self.widths[ids]), ends, "right") if len(ids) else []
         others = fragments.dictionary.filter(pa.array(~inner)).to_pylist()
         alone = [e.ids for e in self.tokenizer.encode_batch(others, add_special_tokens=False)]
         lengths = np.zeros(len(sizes), np.int64)
