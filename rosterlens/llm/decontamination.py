@@ -5,7 +5,7 @@ its words, and an index over blocks of fingerprint bits finds every item within
 differing bits: eight blocks of eight bits with one flip allowed in each cannot miss a fingerprint
 that differs in 15 bits or fewer. The weighted similarity of the full shingle sets then decides.
 
-Windows that share no shingle with any item cannot reach the threshold and get no fingerprint.
+Windows with too few shingles of any item cannot reach the threshold and get no fingerprint.
 """
 
 from __future__ import annotations
@@ -108,15 +108,18 @@ class Benchmark:
         hits = hits[np.isin(shingles[hits], self.shingles)]
         if not len(hits) or len(words) < SHINGLE_WORDS:
             return []
-        counts, best = bit_counts(words), {}
+        shared = np.zeros(len(shingles) + 1, np.int64)
+        shared[hits + 1] = 1
+        shared, counts, best = np.cumsum(shared), None, {}
         for length, owners, bounds in self.index:
             if length > len(words):
                 continue
-            # All windows that hold one of the shared shingles.
-            reach = np.zeros(len(words) + 2, np.int64)
-            np.add.at(reach, np.maximum(hits - length + SHINGLE_WORDS, 0), 1)
-            np.add.at(reach, hits + 1, -1)
-            starts = np.flatnonzero(np.cumsum(reach)[: len(words) - length + 1] > 0)
+            # Shingles of no item weigh 1 and others at most 1, so this share is needed for the threshold.
+            size = length - SHINGLE_WORDS + 1
+            starts = np.flatnonzero(shared[size:] - shared[:-size] >= threshold * size)
+            if not len(starts):
+                continue
+            counts = bit_counts(words) if counts is None else counts
             for some in np.array_split(starts, len(starts) // 4096 + 1):
                 windows, items = self.near_items(fingerprints(counts, some, length), owners, bounds)
                 for start, item in zip(some[windows].tolist(), items.tolist(), strict=True):
