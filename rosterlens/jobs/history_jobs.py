@@ -17,7 +17,7 @@ from rosterlens.jobs import STANDARD_RUN, STANDARD_RUN_DATE
 from rosterlens.operators import history as hist
 from rosterlens.operators import report
 from rosterlens.plans import refresh as plans
-from rosterlens.session import configure, fresh_work_dir
+from rosterlens.session import configure, fresh_work_dir, written_once
 from rosterlens.sources.snapshots import IngestedHistory, history_of, ingest_snapshots
 from rosterlens.sources.store import SnapshotStore
 from rosterlens.sources.tables import load_staffing_tables, scan_table
@@ -35,6 +35,9 @@ APPEND_HISTORY_FILE = "report_2025-03-17.json"
 DROP_WINDOW = (dt.date(2025, 3, 20), dt.date(2025, 3, 30))
 APPEND_WINDOW = (dt.date(2025, 3, 17), dt.date(2025, 3, 30))
 
+# Last run before an outage of two weeks, in the job that resumes after it.
+RUN_BEFORE_OUTAGE = dt.date(2025, 3, 17)
+
 # First run date of the day-by-day replay (it runs through the standard run date).
 REPLAY_FIRST_RUN = dt.date(2025, 2, 1)
 
@@ -139,7 +142,13 @@ def merge_replace_days(spark: SparkSession, data_dir: str) -> DataFrame:
     history = hist.history_rows(_picked_rows(ingested, pick))
     if up_to_date:
         return history
-    return hist.merge_replace_days(history, hist.as_history(_report_over(spark, data_dir, start, end)))
+    fresh = written_once(_report_over(spark, data_dir, start, end), "new-days")
+    return hist.merge_replace_days(history, hist.as_history(fresh))
+
+
+def measure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of every measure of the merged history by any of day, site and contract type."""
+    return hist.measure_rollup(merge_replace_days(spark, data_dir))
 
 
 def merge_from_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,9 +159,8 @@ def merge_from_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     if up_to_date:
         return history
     tables = load_staffing_tables(spark, data_dir)
-    fresh = hist.as_history(
-        report.headcount_report_aliased(spark, tables, STANDARD_RUN.with_window(start, end), ordered=False)
-    )
+    new_days = report.headcount_report_aliased(spark, tables, STANDARD_RUN.with_window(start, end), ordered=False)
+    fresh = hist.as_history(written_once(new_days, "new-days"))
     if fresh.isEmpty():
         return history
     return hist.merge_from_cutoff(history, fresh, start)
@@ -210,6 +218,19 @@ def restate_window_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.restate_window_refresh(spark, tables, store, STANDARD_RUN_DATE, STANDARD_RUN).rows
 
 
+def resume_after_outage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two daily refreshes two weeks apart: the second finds no recent version and goes on from the
+    latest copy that the first one saved."""
+    ingested = _ingest(spark, data_dir)
+    known = F.col("snapshot_date") < F.lit(RUN_BEFORE_OUTAGE)
+    store = _new_store(spark, "refresh-outage", None)
+    store.import_files(ingested.rows.where(known), ingested.files.where(known))
+    tables = load_staffing_tables(spark, data_dir)
+    plans.refresh_replace_days(spark, tables, store, RUN_BEFORE_OUTAGE, STANDARD_RUN)
+    resumed = plans.refresh_replace_days(spark, tables, store, STANDARD_RUN_DATE, STANDARD_RUN)
+    return resumed.rows.select(*hist.HISTORY_COLUMNS)
+
+
 def refresh_day_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily runs from 2025-02-01 through 2025-03-31, starting with no history."""
     tables, store = _refresh_inputs(spark, data_dir, "refresh-daily", with_history=False)

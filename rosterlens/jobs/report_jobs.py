@@ -2,30 +2,36 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlens.jobs import STANDARD_RUN
 from rosterlens.operators import attendance, demand, people, report, roster, schedules, sites
 from rosterlens.params import RunParams
-from rosterlens.session import configure
-from rosterlens.sources.tables import StaffingTables, load_staffing_tables, nested_input_scan as scan_inputs
+from rosterlens.session import configure, written_once
+from rosterlens.sources.tables import FolderTables, load_staffing_tables, nested_input_scan as scan_inputs
+
+
+# Days after the standard run that the staffing outlook covers.
+OUTLOOK_WINDOW = (dt.date(2025, 3, 31), dt.date(2025, 4, 13))
 
 
-def _tables(spark: SparkSession, data_dir: str) -> StaffingTables:
+def _tables(spark: SparkSession, data_dir: str) -> FolderTables:
     configure(spark)
     return load_staffing_tables(spark, data_dir)
 
 
-def _calendar(t: StaffingTables, p: RunParams) -> DataFrame:
+def _calendar(t: FolderTables, p: RunParams) -> DataFrame:
     return schedules.schedule_calendar(t.shift_schedule, p)
 
 
-def _matches(t: StaffingTables, p: RunParams, distinct: bool = True) -> DataFrame:
+def _matches(t: FolderTables, p: RunParams, distinct: bool = True) -> DataFrame:
     lines = demand.approved_lines(t.staff_requirement, p)
     return roster.roster_demand_match(t.roster, lines, p.as_of, distinct, p.days, (p.window_start, p.window_end))
 
 
-def _matched(t: StaffingTables, p: RunParams) -> DataFrame:
+def _matched(t: FolderTables, p: RunParams) -> DataFrame:
     present = attendance.present_timecards(attendance.timecard_resolved(t.timecard, p), p.sites)
     return attendance.timecard_assignment_match(present, t.assignment, p.as_of)
 
@@ -61,7 +67,7 @@ def facility_remap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report in published order with a 1-based position, as the feed lists it."""
-    return report.report_sorted(_report(spark, data_dir))
+    return report.report_sorted(written_once(_report(spark, data_dir), "report"))
 
 
 def refresh_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +87,7 @@ def attendance_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def understaffed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys where fewer people were booked than requested on working days, with the gap."""
-    return report.understaffed_days(_report(spark, data_dir))
+    return report.understaffed_days(report.demand_and_bookings(_tables(spark, data_dir), STANDARD_RUN))
 
 
 def contract_mix_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +97,8 @@ def contract_mix_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_facilities_by_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten sites with the largest working-day shortfall, over every site."""
-    return report.top_facilities_by_shortfall(_report(spark, data_dir, STANDARD_RUN.all_sites()))
+    everywhere = report.demand_and_bookings(_tables(spark, data_dir), STANDARD_RUN.all_sites())
+    return report.top_facilities_by_shortfall(everywhere)
 
 
 # Single measures ---------------------------------------------------------------------------
@@ -265,6 +272,50 @@ def approx_rostered_distinct_week(spark: SparkSession, data_dir: str) -> DataFra
     return people.approx_rostered_distinct_week(_matches(_tables(spark, data_dir), STANDARD_RUN, distinct=False))
 
 
+def _workable(t: FolderTables, p: RunParams) -> DataFrame:
+    return roster.workable_bookings(_matches(t, p, distinct=False), _calendar(t, p))
+
+
+def consecutive_days_present(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's longest run of days in a row at a site, to flag missed rest days."""
+    return people.consecutive_days_present(_matched(_tables(spark, data_dir), STANDARD_RUN))
+
+
+def agency_share_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staffing agency's share of the people present per site and ISO week."""
+    return people.agency_share_weekly(_matched(_tables(spark, data_dir), STANDARD_RUN))
+
+
+def booking_without_attendance_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People who missed three or more booked working days in a row at a site."""
+    t = _tables(spark, data_dir)
+    return people.booking_without_attendance_streaks(_workable(t, STANDARD_RUN), _matched(t, STANDARD_RUN))
+
+
+def double_booked_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People booked at two or more sites on the same working day, over every site."""
+    t = _tables(spark, data_dir)
+    return people.double_booked_people(_workable(t, STANDARD_RUN.all_sites()), t.facility_alias)
+
+
+def worked_hours_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours each employee worked per ISO week over every site, from clock events."""
+    t, everywhere = _tables(spark, data_dir), STANDARD_RUN.all_sites()
+    cards = attendance.timecard_resolved(t.timecard, everywhere, *people.clock_span())
+    present = attendance.present_timecards(cards, everywhere.sites)
+    return people.worked_hours_weekly(
+        attendance.timecard_assignment_match(present, t.assignment, everywhere.as_of, ("clock_in", "clock_out"))
+    )
+
+
+def staffing_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People requested, booked and expected to show up per site in the two weeks after the run."""
+    t, ahead = _tables(spark, data_dir), STANDARD_RUN.with_window(*OUTLOOK_WINDOW)
+    days = demand.approved_demand(t.staff_requirement, ahead)
+    requested = demand.requested_workable(demand.with_workable_count(days, _calendar(t, ahead)))
+    return people.staffing_outlook(requested, _workable(t, ahead), _workable(t, STANDARD_RUN), _matched(t, STANDARD_RUN))
+
+
 # Data quality -------------------------------------------------------------------------------
 
 

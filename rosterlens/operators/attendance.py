@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions import is_live_at, not_true, site_allowed, timestamp_lit
@@ -25,11 +25,11 @@ def applied_in_window(params: RunParams):
     return inside if chosen is None else inside & chosen
 
 
-def resolve_timecards(timecards: DataFrame) -> DataFrame:
+def resolve_timecards(timecards: DataFrame, *more: Column) -> DataFrame:
     """Lifts absence and assignment ids out of their structs and resolves the site.
 
     The site is the planned one, else that of the first punch as stored (NULL when there
-    is no punch or that punch has no site; later punches are not consulted).
+    is no punch or that punch has no site; later punches are not consulted). ``more`` adds columns.
     """
     return timecards.select(
         "employee_id",
@@ -40,12 +40,13 @@ def resolve_timecards(timecards: DataFrame) -> DataFrame:
         F.coalesce(
             F.col("expected_work_day.facility_id"), F.get(F.col("punches"), 0).getField("facility_id")
         ).alias("facility_id"),
+        *more,
     )
 
 
-def timecard_resolved(timecards: DataFrame, params: RunParams) -> DataFrame:
+def timecard_resolved(timecards: DataFrame, params: RunParams, *more: Column) -> DataFrame:
     """Resolved timecards whose day lies in the window; repeats kept."""
-    return resolve_timecards(timecards.where(applied_in_window(params)))
+    return resolve_timecards(timecards.where(applied_in_window(params)), *more)
 
 
 def present_timecards(resolved: DataFrame, sites) -> DataFrame:
@@ -64,7 +65,9 @@ def live_assignments(assignments: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
-def timecard_assignment_match(present: DataFrame, assignments: DataFrame, as_of: dt.datetime) -> DataFrame:
+def timecard_assignment_match(
+    present: DataFrame, assignments: DataFrame, as_of: dt.datetime, more: tuple[str, ...] = ()
+) -> DataFrame:
     """Present cards with their assignment's contract type and provider.
 
     A card whose assignment is deleted (flag set, or deleted at or before ``as_of``) is
@@ -73,14 +76,15 @@ def timecard_assignment_match(present: DataFrame, assignments: DataFrame, as_of:
     assignment is dropped rather than turned into an unmatched one.
 
     The cards are read once. Those without an assignment id go through the left join too;
-    adaptive execution splits the partition in which their NULL keys meet.
+    adaptive execution splits the partition in which their NULL keys meet. ``more`` names further
+    columns of the cards to keep.
     """
     known = live_assignments(assignments, as_of)
     return (
         present.join(known, present["assignment_id"] == known["_assignment_key"], "left")
         .where(F.col("_assignment_key").isNull() | F.col("_live"))
         .withColumn("matched", F.col("_assignment_key").isNotNull())
-        .select(*MATCH_COLUMNS)
+        .select(*MATCH_COLUMNS, *more)
     )
 
 

@@ -233,6 +233,18 @@ def measure_totals(rows: DataFrame) -> DataFrame:
     return rows.groupBy("facility_id").agg(*[F.sum(F.coalesce(F.col(m), F.lit(0.0))).alias(m) for m in MEASURES])
 
 
+def measure_rollup(rows: DataFrame, by: tuple[str, ...] = tuple(KEY)) -> DataFrame:
+    """Each measure summed for every subset of the columns ``by``, up to the grand total.
+
+    ``by_<column>`` tells whether a row is grouped by that column, which sets a stored NULL apart from
+    a subtotal. Sums over days are person-days, not people.
+    """
+    flags = {c: "by_" + c.removesuffix("_id") for c in by}
+    sums = [F.sum(F.coalesce(F.col(m), F.lit(0.0))).alias(m) for m in MEASURES]
+    grouped = rows.cube(*by).agg(*[(F.grouping(c) == 0).alias(flag) for c, flag in flags.items()], *sums)
+    return grouped.select(*flags.values(), *by, *MEASURES)
+
+
 # Publishing ------------------------------------------------------------------------------------
 
 

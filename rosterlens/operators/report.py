@@ -65,6 +65,11 @@ def headcount_report(tables: StaffingTables, params: RunParams, ordered: bool =
     return sort_report(report) if ordered else report
 
 
+def demand_and_bookings(tables: StaffingTables, params: RunParams) -> DataFrame:
+    """The report without attendance (its measures are 0), for views that compare demand and bookings."""
+    return assemble_report(*_demand_and_roster(tables, params))
+
+
 def headcount_report_from_parts(tables: StaffingTables, params: RunParams) -> DataFrame:
     """The same report assembled from the five single-measure results."""
     calendar = schedules.schedule_calendar(tables.shift_schedule, params)

@@ -107,10 +107,8 @@ def refresh_replace_days(
     if up_to_date:
         merged = history
     else:
-        fresh = _fresh_report(spark, tables, params.with_window(start, end), aliased=False)
-        if store_order:
-            # Numbering reads the merged rows twice; stage them so the report runs once.
-            fresh = store.stage(fresh)
+        # Merging and numbering read the new rows more than once; staged, the report runs once.
+        fresh = store.stage(_fresh_report(spark, tables, params.with_window(start, end), aliased=False))
         merged = hist.merge_replace_days(history, fresh)
     if store_order:
         merged = number_rows(merged, F.col("day"), merged_order()[1:]).withColumn("row_index", F.col("position") - 1)

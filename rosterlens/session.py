@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # SQL settings the report relies on: UTC day boundaries, ANSI casts, adaptive execution
 # (runtime broadcast of small sides, skew-join splitting, partition coalescing).
@@ -60,6 +60,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def written_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Writes a table to a new work folder and reads it back, for results that later steps read twice."""
+    path = fresh_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one job's stored tables."""
     return f"{checkpoint_root(spark)}/rosterlens/{purpose}-{uuid.uuid4().hex[:12]}"

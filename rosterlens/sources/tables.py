@@ -69,15 +69,25 @@ class StaffingTables:
     facility_alias: DataFrame | None = None
 
 
-def load_staffing_tables(spark: SparkSession, data_dir: str, with_aliases: bool = True) -> StaffingTables:
-    return StaffingTables(
-        staff_requirement=scan_table(spark, data_dir, "staff_requirement"),
-        shift_schedule=scan_table(spark, data_dir, "shift_schedule"),
-        roster=scan_table(spark, data_dir, "roster"),
-        timecard=scan_table(spark, data_dir, "timecard"),
-        assignment=scan_table(spark, data_dir, "assignment"),
-        facility_alias=scan_table(spark, data_dir, "facility_alias") if with_aliases else None,
-    )
+class FolderTables:
+    """The tables of :class:`StaffingTables` in a folder, each opened and checked at its first use.
+
+    A job over timecards alone therefore neither needs nor reads the other inputs.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark, self._data_dir = spark, data_dir
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in StaffingTables.__dataclass_fields__:
+            raise AttributeError(name)
+        table = scan_table(self._spark, self._data_dir, name)
+        setattr(self, name, table)
+        return table
+
+
+def load_staffing_tables(spark: SparkSession, data_dir: str) -> FolderTables:
+    return FolderTables(spark, data_dir)
 
 
 def nested_input_scan(spark: SparkSession, data_dir: str) -> DataFrame:
