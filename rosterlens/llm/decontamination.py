@@ -105,7 +105,8 @@ class Benchmark:
     def leaks(self, words: np.ndarray, shingles: np.ndarray, threshold: float) -> list[tuple[int, int, int, float]]:
         """``(item, first word, words, similarity)`` of the best window for each item found in a text."""
         hits = np.flatnonzero(self.seen[shingles >> np.uint64(42)])
-        hits = hits[np.isin(shingles[hits], self.shingles)]
+        at = np.minimum(np.searchsorted(self.shingles, shingles[hits]), len(self.shingles) - 1)
+        hits = hits[self.shingles[at] == shingles[hits]]
         if not len(hits) or len(words) < SHINGLE_WORDS:
             return []
         shared = np.zeros(len(shingles) + 1, np.int64)
