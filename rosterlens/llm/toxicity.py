@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.llm.batches import slices, stored, text_bytes
-from rosterlens.llm.shingles import word_spans
+from rosterlens.llm.shingles import word_hashes, word_spans
 
 TRAINING_TEXTS = 20_000  # labelled texts a model is fitted on at most
 LANDMARKS = 512
@@ -31,6 +31,7 @@ DISGUISED = 100  # insults that are also learned with a letter put in or left ou
 GAP_PRICE = 0.6  # factor for each letter that a group leaves out
 REACH = 6  # letters a group of four spans at most
 WORDS_AT_ONCE = 16_384  # different words judged together, which bounds the memory of a task
+MEMORY_BITS = 20  # a task remembers the margins of about a million words; others are judged again
 FLOOR = -1.0  # words beyond the margin of the clean side all count the same
 
 _SYMBOLS = 40
@@ -43,7 +44,7 @@ _STEPS = [(a, b, c) for c in range(3, REACH) for b in range(2, c) for a in range
 
 
 def word_groups(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The letter groups of words as ``(word, group, weight)``, sorted by word.
+    """The letter groups of words as ``(word, group, weight)``.
 
     Anything but letters is skipped, and each word starts and ends with a mark.
     """
@@ -63,9 +64,19 @@ def word_groups(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np
         pairs = symbols[same] * _SYMBOLS + symbols[same + a]
         groups.append((pairs * _SYMBOLS + symbols[same + b]) * _SYMBOLS + symbols[same + c])
         weights.append(np.full(len(same), GAP_PRICE ** (c - 3)))
-    words, groups, weights = map(np.concatenate, (words, groups, weights))
-    order = np.argsort(words, kind="stable")
-    return words[order], groups[order], weights[order]
+    return np.concatenate(words), np.concatenate(groups), np.concatenate(weights)
+
+
+def letter_hashes(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One hash per word, the same for words that differ only in case or in what is no letter."""
+    symbols = _SYMBOL[raw].astype(np.uint8)
+    before = np.concatenate([[0], np.cumsum(symbols > 0)])
+    return word_hashes(symbols[symbols > 0], before[begin], before[end])
+
+
+def word_memory() -> tuple[np.ndarray, np.ndarray]:
+    """An empty table of word hashes and margins. Each word has one place, which the latest one takes."""
+    return np.ones(1 << MEMORY_BITS, np.uint64), np.zeros(1 << MEMORY_BITS)
 
 
 def _packed(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -148,28 +159,32 @@ class ToxicityModel:
             margins[near] = np.maximum(values[near] / np.maximum(length[near], 1e-9) + self.offset, FLOOR)
         return margins
 
-    def text_margins(self, column: pa.Array) -> tuple[np.ndarray, list[str | None]]:
-        """The margin of each text's worst word, and that word."""
+    def text_margins(self, column: pa.Array, memory: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, list[str | None]]:
+        """The margin of each text's worst word, and that word. ``memory`` keeps margins from call to call."""
         raw, starts = text_bytes(column)
         begin, end, counts = toxic_units(raw, starts)
         margins, worst = np.full(len(counts), FLOOR), [None] * len(counts)
         if not len(begin):
             return margins, worst
-        data = raw.tobytes()
-        sized = pa.array([data[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)], pa.binary()).dictionary_encode()
-        _, bounds, packed = sized.dictionary.buffers()
-        bounds = np.frombuffer(bounds, np.int32)[: len(sized.dictionary) + 1].astype(np.int64)
-        letters, places = np.frombuffer(packed, np.uint8), np.arange(0, len(bounds) - 1, WORDS_AT_ONCE)
-        parts = [(bounds[at : at + WORDS_AT_ONCE], bounds[at + 1 : at + 1 + WORDS_AT_ONCE]) for at in places.tolist()]
-        different = np.concatenate([self.word_margins(letters, first[: len(last)], last) for first, last in parts])
-        every = different[sized.indices.to_numpy(zero_copy_only=False)]
+        hashes, (known, values) = letter_hashes(raw, begin, end), memory
+        places = (hashes >> np.uint64(64 - MEMORY_BITS)).astype(np.int64)
+        every, new = values[places], np.flatnonzero(known[places] != hashes)
+        if len(new):
+            different, first, same = np.unique(hashes[new], return_index=True, return_inverse=True)
+            parts = np.array_split(new[first], len(first) // WORDS_AT_ONCE + 1)
+            found = np.concatenate([self.word_margins(raw, begin[part], end[part]) for part in parts])
+            every[new] = found[same]
+            # Sorted hashes have sorted places: the last word of each place stays, with its own margin.
+            own = (different >> np.uint64(64 - MEMORY_BITS)).astype(np.int64)
+            last = np.flatnonzero(np.diff(own, append=-1))
+            known[own[last]], values[own[last]] = different[last], found[last]
         filled = np.flatnonzero(counts)
         first = (np.cumsum(counts) - counts)[filled]
         margins[filled] = np.maximum.reduceat(every, first)
-        for row in filled[margins[filled] > FLOOR].tolist():
-            at = int(counts[:row].sum())
-            place = at + int(every[at : at + counts[row]].argmax())
-            worst[row] = data[begin[place] : end[place]].decode("utf-8", "replace")
+        for row, at in zip(filled.tolist(), first.tolist(), strict=True):
+            if margins[row] > FLOOR:
+                place = at + int(every[at : at + counts[row]].argmax())
+                worst[row] = raw[begin[place] : end[place]].tobytes().decode("utf-8", "replace")
         return margins, worst
 
     def score(self, margins: np.ndarray) -> np.ndarray:
@@ -290,9 +305,10 @@ def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 def _score(model: ToxicityModel, kept: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory = word_memory()
         for batch in batches:
             for part in slices(batch, "text"):
-                margins, worst = model.text_margins(part.column("text"))
+                margins, worst = model.text_margins(part.column("text"), memory)
                 own = [part.column(c) for c in ["id", *kept]]
                 columns = [pa.array(margins), pa.array(model.score(margins)), pa.array(worst, pa.string())]
                 yield pa.RecordBatch.from_arrays([*own, *columns], ["id", *kept, "margin", "score", "word"])
