@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlens.jobs import STANDARD_RUN
-from rosterlens.operators import attendance, demand, people, report, roster, schedules, sites
+from rosterlens.operators import attendance, demand, people, report, restatement, roster, schedules, sites
 from rosterlens.params import RunParams
 from rosterlens.session import configure, written_once
 from rosterlens.sources.tables import FolderTables, load_staffing_tables, nested_input_scan as scan_inputs
@@ -363,3 +363,9 @@ def unknown_site_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_timecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timecards that arrived after their day had been reported."""
     return attendance.late_timecards(_tables(spark, data_dir).timecard, STANDARD_RUN)
+
+
+def first_report_vs_final(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's figures as first reported and as known now: how far back a refresh must recompute."""
+    t = _tables(spark, data_dir)
+    return restatement.first_report_vs_final(t.staff_requirement, t.roster, t.timecard, t.assignment, STANDARD_RUN)

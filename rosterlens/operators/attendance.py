@@ -61,6 +61,7 @@ def live_assignments(assignments: DataFrame, as_of: dt.datetime) -> DataFrame:
         F.col("id").alias("_assignment_key"),
         "contract_type",
         "provider_id",
+        "deleted_at",
         (not_true(F.col("is_deleted")) & is_live_at(F.col("deleted_at"), as_of)).alias("_live"),
     )
 
@@ -77,7 +78,7 @@ def timecard_assignment_match(
 
     The cards are read once. Those without an assignment id go through the left join too;
     adaptive execution splits the partition in which their NULL keys meet. ``more`` names further
-    columns of the cards to keep.
+    columns to keep, of the cards or ``deleted_at`` of the assignment.
     """
     known = live_assignments(assignments, as_of)
     return (

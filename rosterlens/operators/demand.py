@@ -30,18 +30,18 @@ def detail_days(requirements: DataFrame, params: RunParams) -> DataFrame:
     return keep_chosen_days(days, params).select("detail_id", "day")
 
 
-def approved_lines(requirements: DataFrame, params: RunParams) -> DataFrame:
+def approved_lines(requirements: DataFrame, params: RunParams, more: tuple[str, ...] = ()) -> DataFrame:
     """Approved lines at allowed sites whose range meets the window, clamped to it.
 
     With chosen days (``params.days``) only lines covering one of them are kept.
 
     One row per stored line (repeated requests repeat it), with ``lo``/``hi`` the first and
     last day of the line inside the window and ``detail_key`` the line id as decimal text,
-    the form roster rows refer to it by.
+    the form roster rows refer to it by. ``more`` names further columns of the requests to keep.
     """
     lines = (
         requirements.where(site_allowed(F.col("facility"), params.sites))
-        .select(F.col("facility").alias("facility_id"), F.inline("details"))
+        .select(F.col("facility").alias("facility_id"), *more, F.inline("details"))
         .where(F.col("status").isin(list(APPROVED_STATUSES)))
     )
     lo, hi = F.to_date("from_date"), F.to_date("to_date")
@@ -59,6 +59,7 @@ def approved_lines(requirements: DataFrame, params: RunParams) -> DataFrame:
         "quantity",
         F.greatest(lo, start).alias("lo"),
         F.least(hi, end).alias("hi"),
+        *more,
     )
 
 

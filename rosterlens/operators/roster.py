@@ -29,6 +29,7 @@ def roster_demand_match(
     distinct: bool = True,
     days: tuple[dt.date, ...] | None = None,
     window: tuple[dt.date, dt.date] | None = None,
+    more: tuple[str, ...] = (),
 ) -> DataFrame:
     """Live bookings matched to approved demand on the same line and day.
 
@@ -39,13 +40,14 @@ def roster_demand_match(
     contract type and schedule come from the demand side. ``days``, when given, keeps only
     those days. ``window`` (the run's first and last day) drops bookings that end before it
     or start after it on the raw columns, so Parquet can skip them; such bookings could not
-    overlap a clamped line anyway.
+    overlap a clamped line anyway. ``more`` names further columns of the bookings or lines to keep.
     """
     lo, hi = F.to_date("from_date"), F.to_date("to_date")
     usable = F.col("detail_id").isNotNull() & lo.isNotNull() & hi.isNotNull() & (lo <= hi)
     if window is not None:
         usable = usable & (F.col("from_date") <= F.lit(window[1])) & (F.col("to_date") >= F.lit(window[0]))
-    bookings = live_roster(roster, as_of).where(usable).select("person_id", "detail_id", lo.alias("r_lo"), hi.alias("r_hi"))
+    own = [column for column in more if column in roster.columns]
+    bookings = live_roster(roster, as_of).where(usable).select("person_id", "detail_id", lo.alias("r_lo"), hi.alias("r_hi"), *own)
     joined = bookings.join(lines, bookings["detail_id"] == lines["detail_key"], "inner").select(
         "person_id",
         bookings["detail_id"],
@@ -54,6 +56,7 @@ def roster_demand_match(
         "schedule_id",
         F.greatest("r_lo", "lo").alias("o_lo"),
         F.least("r_hi", "hi").alias("o_hi"),
+        *more,
     )
     matched = joined.where(F.col("o_lo") <= F.col("o_hi")).select(
         "person_id",
@@ -62,6 +65,7 @@ def roster_demand_match(
         "facility_id",
         "contract_type",
         "schedule_id",
+        *more,
     )
     if days is not None:
         matched = matched.where(F.col("day").isin(list(days)))
