@@ -3,9 +3,10 @@
 One pass hashes every document's 5-word shingles into a one-permutation MinHash: the hash range
 is cut into bins and each bin keeps its smallest hash. Empty bins borrow from a filled bin drawn
 independently for each of them (optimal densification), which keeps short texts comparable. Bands
-of bins make buckets. Inside a bucket, documents are compared with one central document only, so
-the number of pairs grows with the bucket and not with its square. Every pair is then confirmed on
-the full shingle sets, and confirmed links are joined into groups.
+of bins make buckets. Inside a bucket, documents are first compared with a few central documents
+only, which joins most copies by a number of pairs that grows with the bucket and not with its square.
+Buckets that still hold several groups are then settled by an exact search over their documents. Every
+pair is confirmed on the full shingle sets, and confirmed links are joined into groups.
 """
 
 from __future__ import annotations
@@ -106,7 +107,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
 
 
 def _links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """``(a, b)`` for pairs of documents that are near copies, enough of them to join every group.
+    """``(a, b)`` for pairs of documents that are near copies, enough of them to join most groups.
 
     The first round compares every member of a bucket with the heaviest one. A linked document then
     goes by the name of its heaviest neighbour. In the second round, buckets in which more than one
@@ -136,6 +137,57 @@ def _links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return links.select("a", "b")
 
 
+def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(id, part)``: the documents of buckets that hold more than one group, and their groups."""
+    named = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        "bucket", "id", F.coalesce("component", "id").alias("part")
+    )
+    split = named.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
+    return named.join(split.select("bucket"), "bucket").select("id", "part").distinct()
+
+
+def _candidates(rest: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """``(a, b)`` for all pairs of documents of different parts that can be similar enough.
+
+    With the shingles of every document in one common order, two similar sets share one among the
+    first of both. Rare shingles come first, so what many documents have in common makes few pairs.
+    """
+    terms = sets.join(rest, "id").select("id", "part", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    held = terms.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
+    ordered = (
+        terms.join(held, "shingle")
+        .groupBy("id", "part", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("held", "shingle")))["shingle"].alias("shared"))
+    )
+    # Shingles of one document only are the rarest and take the first places.
+    place = F.col("size") - F.size("shared") + F.col("at")
+    needed = F.ceil(F.lit(threshold) * F.col("size") - F.lit(1e-9))
+    first = (
+        ordered.select("*", F.posexplode("shared").alias("at", "shingle"))
+        .select("shingle", "id", "part", "size", (F.col("size") - place).alias("left"))
+        .where(F.col("left") >= needed)
+    )
+    first = stored(first, "first-shingles")
+    # The largest part of a shingle is met by the others only, never by itself.
+    parts = first.groupBy("shingle", "part").agg(F.count("*").alias("n")).groupBy("shingle")
+    main = parts.agg(F.max(F.struct("n", "part"))["part"].alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    one = first.join(main.select("shingle", "main"), "shingle").where("part != main").alias("one")
+    both = F.col("one.size") + F.col("two.size")
+    able = F.least("one.left", "two.left") * F.lit(1 + threshold) >= F.lit(threshold) * both - F.lit(1e-9)
+    met = one.join(first.alias("two"), (F.col("one.shingle") == F.col("two.shingle")) & (F.col("one.part") != F.col("two.part")) & able)
+    return met.select(F.least("one.id", "two.id").alias("a"), F.greatest("one.id", "two.id").alias("b")).distinct()
+
+
+def _groups(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """``(node, component)`` of all documents that have a near copy."""
+    groups = stored(connected_components(_links(members, sets, threshold)), "groups")
+    rest = stored(_unsettled(members, groups), "unsettled")
+    found = stored(_confirmed(_candidates(rest, sets, threshold), sets, threshold), "pairs")
+    if found.isEmpty():
+        return groups
+    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found))
+
+
 def near_duplicate_groups(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: float = MIN_SIMILARITY
 ) -> DataFrame:
@@ -169,7 +221,7 @@ def near_duplicate_groups(
         rows.join(wanted, "id").mapInArrow(_sets, f"id {rows.schema['id'].dataType.simpleString()}, shingles array<long>"),
         "shingle-sets",
     )
-    groups = connected_components(_links(members, sets, threshold)).withColumnRenamed("node", "id")
+    groups = _groups(members, sets, threshold).withColumnRenamed("node", "id")
     names = classes.join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     return (
         signed.drop("bands")

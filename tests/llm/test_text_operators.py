@@ -65,6 +65,14 @@ def test_near_duplicate_groups_equal_brute_force(spark, texts):
     assert near_duplicate_groups(table(spark, ["a b"]).where("false")).count() == 0
 
 
+def test_near_copies_among_pages_of_one_template_are_linked(spark):
+    # Pages of different pairs are 0.70 similar and the two of a pair 0.753, nearly all by the template.
+    page = [f"t{i}" for i in range(74)]
+    pages = [[*page, *(f"p{n // 2}w{i}" for i in range(3)), *(f"n{n}w{i}" for i in range(12))] for n in range(400)]
+    got = near_duplicate_groups(table(spark, [" ".join(p) for p in pages])).collect()
+    assert {r["id"]: r["component_id"] for r in got} == {n: n - n % 2 for n in range(400)}
+
+
 def test_pieces_equal_the_library_and_decode_again(spark, texts):
     import sentencepiece
 
