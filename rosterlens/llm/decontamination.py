@@ -1,147 +1,118 @@
 """Find passages of benchmark items in documents, also when they were edited.
 
-For each item, windows of the item's length slide over the text. A window has a SimHash fingerprint of
-its words, and an index over blocks of fingerprint bits finds every item within a fixed number of
-differing bits: eight blocks of eight bits with one flip allowed in each cannot miss a fingerprint
-that differs in 15 bits or fewer. The weighted similarity of the full shingle sets then decides.
-
-Windows with too few shingles of any item cannot reach the threshold and get no fingerprint.
+For each item, windows of the item's length slide over the text, and the weighted similarity of the full
+shingle sets decides. A window that lacks all of an item's rarest shingles cannot reach the threshold, so
+an index over these finds every item worth comparing and loses none.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.llm.batches import slices, text_bytes
-from rosterlens.llm.shingles import SHINGLE_WORDS, shingle_hashes, word_hashes, word_spans
+from rosterlens.llm.batches import slices, stored, text_bytes
+from rosterlens.llm.shingles import SHINGLE_WORDS, shingle_hashes, text_shingles, word_hashes, word_spans
 
 MIN_SIMILARITY = 0.75
-RADIUS = 15
-BLOCK_BITS = 8
-ITEMS_AT_ONCE = 20_000  # more items are searched in blocks of this size, one pass each
-
-# For each byte value, its eight bits as counters of 16 bits each, four to a number.
-_BIT_ROWS = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(np.uint64)
-_LANES = (_BIT_ROWS.reshape(256, 2, 4) << (np.arange(4, dtype=np.uint64) * np.uint64(16))).sum(axis=2, dtype=np.uint64)
-_FLIPS = np.array([0, *(1 << np.arange(BLOCK_BITS))])
+TERMS_AT_ONCE = 2_000_000  # benchmarks with more shingles are searched in blocks of this size, one pass each
 
 
-def bit_counts(words: np.ndarray) -> np.ndarray:
-    """Running counts of set hash bits before each word: 64 counters of 16 bits in 16 numbers a row.
+def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per item and distinct shingle; items of the same words have the same key."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            raw, starts = text_bytes(part.column("text"))
+            begin, end, counts = word_spans(raw, starts)
+            found = shingle_hashes(word_hashes(raw, begin, end), counts)
+            for item, n_words, shingles in zip(part.column("item_id").to_pylist(), counts.tolist(), found, strict=True):
+                if SHINGLE_WORDS <= n_words < 1 << 15:
+                    distinct, times = np.unique(shingles, return_counts=True)
+                    key = xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
+                    columns = [np.full(len(distinct), item), np.full(len(distinct), key), distinct.view(np.int64), times]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["item_id", "text_key", "shingle", "times"])
 
-    The difference of two rows counts the bits of the words between them, for up to 65,535 words.
-    """
-    counts = np.zeros((len(words) + 1, 16), np.uint64)
-    octets = words.astype("<u8").view(np.uint8).reshape(-1, 8)
-    np.cumsum(_LANES[octets].reshape(-1, 16), axis=0, out=counts[1:])
-    return counts
 
+class Benchmark:
+    """The items to look for, from one row per item and shingle.
 
-def fingerprints(counts: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """SimHash of the windows of ``length`` words at ``starts``: the majority of each hash bit."""
-    lanes = (counts[starts + length] - counts[starts]).view("<u2").reshape(len(starts), 64)
-    return np.packbits(lanes * 2 > length, axis=1, bitorder="little").view("<u8").ravel()
-
+    A shingle weighs 1/n when n different texts hold it: what many items share tells little.
+    """
 
-class Benchmark:
-    """The items to look for: shingle weights, lengths and the fingerprint index."""
-
-    def __init__(self, items: list[tuple[int, str]]):
-        raw, starts = text_bytes(pa.array([text for _, text in items], pa.string()))
-        begin, end, counts = word_spans(raw, starts)
-        words = word_hashes(raw, begin, end)
-        sets = [Counter(s.tolist()) for s in shingle_hashes(words, counts)]
-        places = np.cumsum(counts) - counts
-        use = [i for i, n in enumerate(counts) if SHINGLE_WORDS <= n < 1 << 15]
-        held = Counter(s for i in use for s in sets[i])
-        self.weights = {s: 1 / n for s, n in held.items()}  # what many items share tells little
-        self.shingles = np.array(sorted(self.weights), np.uint64)
-        self.ids = [items[i][0] for i in use]
-        self.sets = [sets[i] for i in use]
-        self.lengths = counts[use]
-        sums = bit_counts(words)
-        prints = [fingerprints(sums, places[[i]], int(counts[i])) for i in use]
-        self.prints = np.concatenate([np.empty(0, np.uint64), *prints])
+    def __init__(self, terms: pa.Table, threshold: float):
+        ids, keys, shingles, times, held = (
+            terms[name].to_numpy() for name in ("item_id", "text_key", "shingle", "times", "held")
+        )
+        shingles = shingles.view(np.uint64)
+        order = np.lexsort((shingles, keys, ids))
+        ids, keys, self.shingles, self.times = ids[order], keys[order], shingles[order], times[order]
+        self.weights = 1 / held[order]
+        starts = np.flatnonzero(np.append(True, (np.diff(ids) != 0) | (np.diff(keys) != 0))[: len(ids)])
+        self.bounds = np.append(starts, len(ids))
+        self.ids = ids[starts]
+        self.threshold = threshold
+        self.sizes = np.zeros(len(starts), np.int64)
+        self.totals = np.zeros(len(starts))
+        first, owners = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for item, (a, b) in enumerate(zip(self.bounds[:-1], self.bounds[1:], strict=True)):
+            mass = self.weights[a:b] * self.times[a:b]
+            self.sizes[item], self.totals[item] = self.times[a:b].sum(), mass.sum()
+            # Without these rarest shingles, less than the threshold's share of the weight is left.
+            rarest = np.argsort(-self.weights[a:b], kind="stable")
+            before = np.cumsum(mass[rarest]) - mass[rarest]
+            first.append(a + rarest[before <= (1 - threshold) * self.totals[item] + 1e-6])
+            owners.append(np.full(len(first[-1]), item))
+        first, owners = self.shingles[np.concatenate(first)], np.concatenate(owners)
+        order = np.argsort(first, kind="stable")
+        self.first, self.owners = first[order], owners[order]
         # Bits of a coarse filter: most shingles of a document are settled by one look-up.
         self.seen = np.zeros(1 << 22, bool)
-        self.seen[self.shingles >> np.uint64(42)] = True
-        self.index = []
-        for length in np.unique(self.lengths):
-            own = np.flatnonzero(self.lengths == length)
-            octets = self.prints[own].view(np.uint8).reshape(-1, 8)
-            near = octets[:, :, None] ^ _FLIPS  # every value that one flipped bit can give
-            keys = (np.arange(8)[None, :, None] * 256 + near).reshape(-1)
-            owners = np.repeat(own, 8 * len(_FLIPS))
-            order = np.argsort(keys, kind="stable")
-            bounds = np.searchsorted(keys[order], np.arange(8 * 256 + 1))
-            self.index.append((int(length), owners[order], bounds))
-
-    def near_items(self, prints: np.ndarray, owners: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of window and item whose fingerprints differ in at most RADIUS bits."""
-        keys = prints.view(np.uint8).reshape(-1, 8) + np.arange(8) * 256
-        first, sizes = bounds[keys].ravel(), (bounds[keys + 1] - bounds[keys]).ravel()
-        window = np.repeat(np.repeat(np.arange(len(prints)), 8), sizes)
-        item = owners[np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
-        close = np.bitwise_count(prints[window] ^ self.prints[item]) <= RADIUS
-        pairs = np.unique(window[close] * len(self.prints) + item[close])
-        return pairs // max(1, len(self.prints)), pairs % max(1, len(self.prints))
-
-    def similarity(self, item: int, shingles: np.ndarray) -> float:
-        """Weighted Jaccard similarity of an item and a window's shingles, repeats counted."""
-        window, own = Counter(shingles.tolist()), self.sets[item]
-        both = whole = 0.0
-        for s in window.keys() | own.keys():
-            weight = self.weights.get(s, 1.0)
-            both += weight * min(window[s], own[s])
-            whole += weight * max(window[s], own[s])
-        return both / whole
-
-    def leaks(self, words: np.ndarray, shingles: np.ndarray, threshold: float) -> list[tuple[int, int, int, float]]:
+        self.seen[self.first >> np.uint64(42)] = True
+
+    def best_window(self, item: int, shingles: np.ndarray) -> tuple[int, int, float]:
+        """``(first word, words, similarity)`` of the window most similar to an item, repeats counted.
+
+        Shingles that the item lacks weigh as much as the item's own do on average.
+        """
+        a, b = self.bounds[item], self.bounds[item + 1]
+        size = min(int(self.sizes[item]), len(shingles))
+        last = len(shingles) - size
+        at = np.minimum(np.searchsorted(self.shingles[a:b], shingles), b - a - 1)
+        place = np.flatnonzero(self.shingles[a:b][at] == shingles)
+        order = np.argsort(at[place], kind="stable")
+        place, at = place[order], at[place][order]
+        # A shingle counts only in windows that do not hold the item's number of it before this place.
+        back = np.arange(len(at)) - self.times[a:b][at]
+        full = (back >= 0) & (at[back] == at)
+        begin = np.maximum(np.where(full, place[back] + 1, 0), place - size + 1)
+        end = np.maximum(np.minimum(place, last) + 1, begin)
+        weights, n = self.weights[a:b][at], len(shingles) + 1
+        common = np.cumsum(np.bincount(begin, minlength=n) - np.bincount(end, minlength=n))[: last + 1]
+        both = np.cumsum(np.bincount(begin, weights, n) - np.bincount(end, weights, n))[: last + 1]
+        whole = self.totals[item] * (1 + (size - common) / self.sizes[item])
+        similarity = np.round(both / whole, 9)
+        start = int(similarity.argmax())
+        return start, size + SHINGLE_WORDS - 1, float(similarity[start])
+
+    def leaks(self, shingles: np.ndarray) -> list[tuple[int, int, int, float]]:
         """``(item, first word, words, similarity)`` of the best window for each item found in a text."""
-        hits = np.flatnonzero(self.seen[shingles >> np.uint64(42)])
-        at = np.minimum(np.searchsorted(self.shingles, shingles[hits]), len(self.shingles) - 1)
-        hits = hits[self.shingles[at] == shingles[hits]]
-        if not len(hits) or len(words) < SHINGLE_WORDS:
-            return []
-        shared = np.zeros(len(shingles) + 1, np.int64)
-        shared[hits + 1] = 1
-        shared, counts, best = np.cumsum(shared), None, {}
-        for length, owners, bounds in self.index:
-            if length > len(words):
-                continue
-            # Shingles of no item weigh 1 and others at most 1, so this share is needed for the threshold.
-            size = length - SHINGLE_WORDS + 1
-            starts = np.flatnonzero(shared[size:] - shared[:-size] >= threshold * size)
-            if not len(starts):
-                continue
-            counts = bit_counts(words) if counts is None else counts
-            for some in np.array_split(starts, len(starts) // 4096 + 1):
-                windows, items = self.near_items(fingerprints(counts, some, length), owners, bounds)
-                for start, item in zip(some[windows].tolist(), items.tolist(), strict=True):
-                    found = self.similarity(item, shingles[start : start + length - SHINGLE_WORDS + 1])
-                    if found >= threshold and found > best.get(item, (0, 0, 0))[2]:
-                        best[item] = (start, length, found)
-        return [(item, *place) for item, place in sorted(best.items())]
-
-
-def _search(items: list[tuple[int, str]], threshold: float):
+        hits = np.unique(shingles[self.seen[shingles >> np.uint64(42)]])
+        low, high = np.searchsorted(self.first, hits), np.searchsorted(self.first, hits, "right")
+        items = {i for a, b in zip(low, high, strict=True) for i in self.owners[a:b].tolist()}
+        found = [(i, *self.best_window(i, shingles)) for i in sorted(items) if self.sizes[i] <= len(shingles)]
+        return [leak for leak in found if leak[3] >= self.threshold]
+
+
+def _search(benchmark: Benchmark):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        benchmark = Benchmark(items)
         for batch in batches:
             for part in slices(batch, "text"):
-                raw, starts = text_bytes(part.column("text"))
-                begin, end, counts = word_spans(raw, starts)
-                words, at, rows = word_hashes(raw, begin, end), 0, []
-                for row, shingles in enumerate(shingle_hashes(words, counts)):
-                    here = words[at : at + counts[row]]
-                    rows += [(row, *leak) for leak in benchmark.leaks(here, shingles, threshold)]
-                    at += counts[row]
+                found = text_shingles(*text_bytes(part.column("text")))
+                rows = [(row, *leak) for row, shingles in enumerate(found) for leak in benchmark.leaks(shingles)]
                 if rows:
                     row, item, first, length, similarity = zip(*rows, strict=True)
                     yield pa.RecordBatch.from_arrays(
@@ -172,18 +143,20 @@ def find_leaks(
 
     Items with fewer than five words, empty or null texts among them, are too short to tell a copy
     and are not searched; null and empty documents hold nothing. Repeated items are reported once
-    each. Other columns are ignored. Items are sent to the tasks in blocks of a fixed size, with one
-    pass over the documents for each block.
+    each. Other columns are ignored. Items are sent to the tasks in blocks of a bounded size, with one
+    pass over the documents for each block; weights are those of the whole benchmark.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, item_id long, first_word long, n_words long, similarity double"
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id IS NOT NULL AND text IS NOT NULL")
-    items = items.distinct()
-    blocks = -(-items.count() // ITEMS_AT_ONCE) or 1
+    spelled = items.distinct().mapInArrow(_spell, "item_id long, text_key long, shingle long, times long").distinct()
+    held = spelled.select("shingle", "text_key").distinct().groupBy("shingle").agg(F.count("*").alias("held"))
+    terms = stored(spelled.join(held, "shingle"), "benchmark-terms")
+    blocks = -(-terms.count() // TERMS_AT_ONCE) or 1
     found = None
     for block in range(blocks):
-        some = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()]
-        part = rows.mapInArrow(_search(some, threshold), schema)
+        some = terms.where(F.pmod(F.xxhash64("item_id", "text_key"), F.lit(blocks)) == block).toArrow()
+        part = rows.mapInArrow(_search(Benchmark(some, threshold)), schema)
         found = part if found is None else found.union(part)
     return found
 

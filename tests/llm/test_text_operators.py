@@ -118,6 +118,13 @@ def test_leaks_are_found_exact_and_edited(spark):
     assert drop_leaking(docs, items).count() == docs.count() - 3
 
 
+def test_edited_copies_of_a_repeated_item_are_found(spark):
+    item = [f"w{i}" for i in range(40)]
+    docs = table(spark, [" ".join([*item[:20], "changed", *item[21:]])])
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(item))], "item_id long, text string")
+    assert {(r["item_id"], round(r["similarity"], 3)) for r in find_leaks(docs, items).collect()} == {(1, 0.756), (2, 0.756)}
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(30, 16))
