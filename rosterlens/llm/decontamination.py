@@ -1,7 +1,7 @@
 """Find passages of benchmark items in documents, also when they were edited.
 
 For each item, windows of the item's length slide over the text, and the weighted similarity of the full
-shingle sets decides. A window that lacks all of an item's rarest shingles cannot reach the threshold, so
+shingle sets decides. A document shorter than the item is one window. A window that lacks all of an item's rarest shingles cannot reach the threshold, so
 an index over these finds every item worth comparing and loses none.
 """
 
@@ -103,7 +103,7 @@ class Benchmark:
         hits = np.unique(shingles[self.seen[shingles >> np.uint64(42)]])
         low, high = np.searchsorted(self.first, hits), np.searchsorted(self.first, hits, "right")
         items = {i for a, b in zip(low, high, strict=True) for i in self.owners[a:b].tolist()}
-        found = [(i, *self.best_window(i, shingles)) for i in sorted(items) if self.sizes[i] <= len(shingles)]
+        found = [(i, *self.best_window(i, shingles)) for i in sorted(items)]
         return [leak for leak in found if leak[3] >= self.threshold]
 
 

@@ -125,6 +125,14 @@ def test_edited_copies_of_a_repeated_item_are_found(spark):
     assert {(r["item_id"], round(r["similarity"], 3)) for r in find_leaks(docs, items).collect()} == {(1, 0.756), (2, 0.756)}
 
 
+def test_a_document_that_is_an_item_without_its_end_is_found(spark):
+    item = [f"w{i}" for i in range(40)]
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    docs = table(spark, [" ".join(item[:37]), " ".join(item[:20])])
+    found = [(r["id"], r["first_word"], r["n_words"], round(r["similarity"], 3)) for r in find_leaks(docs, items).collect()]
+    assert found == [(0, 0, 37, 0.917)]
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(30, 16))
