@@ -30,7 +30,7 @@ def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             begin, end, counts = word_spans(raw, starts)
             found = shingle_hashes(word_hashes(raw, begin, end), counts)
             for item, n_words, shingles in zip(part.column("item_id").to_pylist(), counts.tolist(), found, strict=True):
-                if SHINGLE_WORDS <= n_words < 1 << 15:
+                if n_words >= SHINGLE_WORDS:
                     distinct, times = np.unique(shingles, return_counts=True)
                     key = xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
                     columns = [np.full(len(distinct), item), np.full(len(distinct), key), distinct.view(np.int64), times]

@@ -133,6 +133,13 @@ def test_a_document_that_is_an_item_without_its_end_is_found(spark):
     assert found == [(0, 0, 37, 0.917)]
 
 
+def test_copies_of_very_long_items_are_found(spark):
+    item = " ".join(f"w{i}" for i in range(70_000))
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = find_leaks(table(spark, ["before " + item + " after"]), items).collect()
+    assert [(r["first_word"], r["n_words"], r["similarity"]) for r in found] == [(1, 70_000, 1.0)]
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(30, 16))
