@@ -47,9 +47,10 @@ ENDS = {
     "thead": ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}),
     "tbody": ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}),
-    "body": ({"head"}, {"html"}),
 }
 PARAGRAPH_BOUNDS = frozenset("table td th button caption".split())
+# Anything else, and any text, ends an open head.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 
 
 class Node:
@@ -86,13 +87,19 @@ def _close(stack: list[Node], tags: frozenset | set, bounds: frozenset | set) ->
         del stack[at:]
 
 
+def _add_text(stack: list[Node], text: str) -> None:
+    if stack[-1].tag == "head" and not _BLANKS.fullmatch(text):
+        stack.pop()
+    stack[-1].children.append(html.unescape(text))
+
+
 def parse(page: str) -> Node:
     """The element tree of a page; unclosed, stray and wrongly nested tags are put right."""
     root = Node("html")
     stack, at = [root], 0
     while match := _MARKUP.search(page, at):
         if match.start() > at:
-            stack[-1].children.append(html.unescape(page[at : match.start()]))
+            _add_text(stack, page[at : match.start()])
         at = match.end()
         closing, tag, attributes = match[1], (match[2] or "").lower(), match[3]
         if not tag or tag == "html":
@@ -101,6 +108,8 @@ def parse(page: str) -> Node:
             if any(node.tag == tag for node in stack[1:]):
                 _close(stack, {tag}, {"table"} if tag not in ("table", "body") else set())
             continue
+        if stack[-1].tag == "head" and tag not in IN_HEAD:
+            stack.pop()
         if tag in BLOCKS:
             _close(stack, {"p"}, PARAGRAPH_BOUNDS)
         if tag in ENDS:
@@ -116,7 +125,7 @@ def parse(page: str) -> Node:
         elif tag not in EMPTY and not attributes.endswith("/"):
             stack.append(node)
     if at < len(page):
-        stack[-1].children.append(html.unescape(page[at:]))
+        _add_text(stack, page[at:])
     return root
 
 

@@ -198,6 +198,11 @@ def test_pages_are_laid_out_and_hidden_parts_left_out(spark):
     assert {r["id"]: r["text"] for r in extract_text(pages).collect()} == {1: None, 2: "", 3: "<" * 100, 4: "deep"}
 
 
+def test_content_after_an_unclosed_head_is_visible():
+    assert page_text("<head><title>T</title><p>Hello") == "Hello"
+    assert page_text("<html><head>\n<meta charset=utf-8><title>T</title>\nHello <b>you</b>") == "Hello you"
+
+
 def test_toxic_words_are_learned_and_found_in_disguise(spark):
     # Invented sentences; the "insult" is a made-up word.
     rng = random.Random(4)
