@@ -87,6 +87,16 @@ def _close(stack: list[Node], tags: frozenset | set, bounds: frozenset | set) ->
         del stack[at:]
 
 
+def _close_innermost(stack: list[Node], tag: str) -> None:
+    """Follow a closing tag. Inside a table, only ``table`` and ``body`` tags reach elements around it."""
+    for i in range(len(stack) - 1, 0, -1):
+        if stack[i].tag == tag:
+            del stack[i:]
+            return
+        if stack[i].tag == "table" and tag != "body":
+            return
+
+
 def _add_text(stack: list[Node], text: str) -> None:
     if stack[-1].tag == "head" and not _BLANKS.fullmatch(text):
         stack.pop()
@@ -105,8 +115,7 @@ def parse(page: str) -> Node:
         if not tag or tag == "html":
             continue
         if closing:
-            if any(node.tag == tag for node in stack[1:]):
-                _close(stack, {tag}, {"table"} if tag not in ("table", "body") else set())
+            _close_innermost(stack, tag)
             continue
         if stack[-1].tag == "head" and tag not in IN_HEAD:
             stack.pop()

@@ -203,6 +203,12 @@ def test_content_after_an_unclosed_head_is_visible():
     assert page_text("<html><head>\n<meta charset=utf-8><title>T</title>\nHello <b>you</b>") == "Hello you"
 
 
+def test_a_closing_tag_ends_the_innermost_element_only():
+    assert page_text("<div hidden><div>a</div>b</div>c") == "c"
+    inner = "<table><tr><td>in</td></tr></table>"
+    assert page_text(f"<table><tr><td>{inner}</td><td>b</td></tr><tr><td>long</td><td>d</td></tr></table>") == "in   | b\nlong | d"
+
+
 def test_toxic_words_are_learned_and_found_in_disguise(spark):
     # Invented sentences; the "insult" is a made-up word.
     rng = random.Random(4)
