@@ -41,14 +41,16 @@ ENDS = {
     "dt": ({"dt", "dd"}, {"dl"}),
     "dd": ({"dt", "dd"}, {"dl"}),
     "option": ({"option"}, {"select", "datalist"}),
-    "tr": ({"tr", "td", "th", "caption"}, {"table"}),
-    "td": ({"td", "th"}, {"tr", "table"}),
-    "th": ({"td", "th"}, {"tr", "table"}),
-    "thead": ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}),
-    "tbody": ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}),
-    "tfoot": ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}),
 }
 PARAGRAPH_BOUNDS = frozenset("table td th button caption".split())
+# The parts of a table, and the elements that each of them stands in.
+TABLE_PARTS = {
+    **dict.fromkeys(("td", "th"), ("tr", "thead", "tbody", "tfoot", "table")),
+    "tr": ("thead", "tbody", "tfoot", "table"),
+    **dict.fromkeys(("thead", "tbody", "tfoot", "caption", "colgroup", "col"), ("table",)),
+}
+# Between these and the cells there is no place for text.
+OUTSIDE_CELLS = frozenset("table thead tbody tfoot tr colgroup".split())
 # Anything else, and any text, ends an open head.
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 
@@ -100,7 +102,30 @@ def _close_innermost(stack: list[Node], tag: str) -> None:
 def _add_text(stack: list[Node], text: str) -> None:
     if stack[-1].tag == "head" and not _BLANKS.fullmatch(text):
         stack.pop()
-    stack[-1].children.append(html.unescape(text))
+    _add(stack, html.unescape(text), moved=not _BLANKS.fullmatch(text))
+
+
+def _add(stack: list[Node], item: Node | str, moved: bool) -> None:
+    """Add to the innermost open element; what has no place between the cells of a table goes in front of it."""
+    if moved and stack[-1].tag in OUTSIDE_CELLS:
+        for i in range(len(stack) - 1, 0, -1):
+            if stack[i].tag == "table":
+                stack[i - 1].children.insert(-1, item)  # an open table is the last child
+                return
+    stack[-1].children.append(item)
+
+
+def _open_table_part(stack: list[Node], tag: str) -> None:
+    """Close what stands between a part of a table and its place there; a cell without a row gets one."""
+    for i in range(len(stack) - 1, 0, -1):
+        if stack[i].tag in TABLE_PARTS[tag]:
+            del stack[i + 1 :]
+            if tag in ("td", "th") and stack[i].tag != "tr":
+                row = Node("tr")
+                stack[i].children.append(row)
+                stack.append(row)
+            return
+    _close(stack, {tag}, frozenset())  # outside of tables
 
 
 def parse(page: str) -> Node:
@@ -123,8 +148,15 @@ def parse(page: str) -> Node:
             _close(stack, {"p"}, PARAGRAPH_BOUNDS)
         if tag in ENDS:
             _close(stack, *ENDS[tag])
+        if tag in TABLE_PARTS:
+            _open_table_part(stack, tag)
+        elif stack[-1].tag in OUTSIDE_CELLS:
+            if tag == "form":  # it holds no cells: they stay in their row
+                continue
+            if tag == "table":
+                _close_innermost(stack, tag)
         node = _element(tag, attributes)
-        stack[-1].children.append(node)
+        _add(stack, node, moved=tag not in TABLE_PARTS and not node.hidden)
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
             content = page[at : end.start() if end else len(page)]
@@ -174,9 +206,6 @@ def _table_rows(node: Node) -> Iterator[Node]:
                 yield child
             elif child.tag in ("thead", "tbody", "tfoot"):
                 waiting.extend(reversed(child.children))
-            elif child.tag not in EMPTY:
-                yield Node("caption")  # content outside of rows is shown on a line of its own
-                yield child
 
 
 def _table(node: Node, depth: int) -> list[str]:

@@ -209,6 +209,13 @@ def test_a_closing_tag_ends_the_innermost_element_only():
     assert page_text(f"<table><tr><td>{inner}</td><td>b</td></tr><tr><td>long</td><td>d</td></tr></table>") == "in   | b\nlong | d"
 
 
+def test_text_between_the_cells_of_a_table_is_shown_before_it():
+    assert page_text("<table>a<tr>b<td>c</td><i>d</i><td>e</td></tr></table>f") == "abd\n\nc | e\n\nf"
+    assert page_text("<table><tr><form><td>a<td>b</form></table>") == "a | b"
+    assert page_text("<table><tr><div><td>a</td></div><td>b</table>") == "a | b"
+    assert page_text("<table><td>a<td>b<tr><td>c</table>") == "a | b\nc"
+
+
 def test_toxic_words_are_learned_and_found_in_disguise(spark):
     # Invented sentences; the "insult" is a made-up word.
     rng = random.Random(4)
