@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlens.llm.bpe import encode_and_decode
 from rosterlens.llm.decontamination import find_leaks
 from rosterlens.llm.html_text import extract_text
 from rosterlens.llm.licences import scan_licences
+from rosterlens.llm.mixing import mix_sources
 from rosterlens.llm.near_duplicates import near_duplicate_groups
 from rosterlens.llm.shards import byte_balanced_shards
 from rosterlens.llm.token_store import read_documents, write_token_shards
@@ -127,3 +128,12 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def visible_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's visible text."""
     return extract_text(spark.read.parquet(f"{data_dir}/pages.parquet")).withColumnRenamed("id", "page_id")
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's part in a mix of all sources, which weigh 1, 2, 3, 1, 2, 3 and so on in name order."""
+    documents = _documents(spark, data_dir)
+    by_name = Window.orderBy(F.col("source").asc_nulls_last())
+    weights = documents.select("source").distinct().select("source", ((F.row_number().over(by_name) - 1) % 3 + 1).alias("weight"))
+    mixed = mix_sources(documents, weights).withColumnRenamed("id", "doc_id")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "finish")
