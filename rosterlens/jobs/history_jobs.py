@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlens.functions import timestamp_lit
 from rosterlens.jobs import STANDARD_RUN, STANDARD_RUN_DATE
 from rosterlens.operators import history as hist
 from rosterlens.operators import report
@@ -20,7 +21,7 @@ from rosterlens.plans import refresh as plans
 from rosterlens.session import configure, fresh_work_dir, written_once
 from rosterlens.sources.snapshots import IngestedHistory, history_of, ingest_snapshots
 from rosterlens.sources.store import SnapshotStore
-from rosterlens.sources.tables import load_staffing_tables, scan_table
+from rosterlens.sources.tables import StaffingTables, load_staffing_tables, scan_table
 
 INGEST_COLUMNS = ["file_name", *hist.HISTORY_COLUMNS]
 
@@ -38,6 +39,9 @@ APPEND_WINDOW = (dt.date(2025, 3, 17), dt.date(2025, 3, 30))
 # Last run before an outage of two weeks, in the job that resumes after it.
 RUN_BEFORE_OUTAGE = dt.date(2025, 3, 17)
 
+# When the first of the two runs saw the timecards, in the job that refreshes changed days.
+FIRST_CHANGE_RUN = dt.datetime(2025, 3, 24)
+
 # First run date of the day-by-day replay (it runs through the standard run date).
 REPLAY_FIRST_RUN = dt.date(2025, 2, 1)
 
@@ -195,6 +199,26 @@ def snapshot_write_versioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_all_dated().select("snapshot_date", *hist.HISTORY_COLUMNS)
 
 
+def snapshot_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a store still holds after every save had a same-day rerun and the superseded saves were removed.
+
+    Each dated history file is saved as the version of its date, first without its latest day, then
+    whole, each time with its JSON feed. One row per version: its rows and its first and last day.
+    """
+    ingested = _ingest(spark, data_dir)
+    rows = written_once(ingested.rows.select("file_name", "row_index", *hist.HISTORY_COLUMNS), "stored-rows")
+    store = _new_store(spark, "cleaned", None)
+    latest_days = rows.groupBy("file_name").agg(F.max("day").alias("latest_day"))
+    dated = ingested.files.where("snapshot_date IS NOT NULL").join(latest_days, "file_name", "left")
+    for file in dated.orderBy("snapshot_date", "file_name").select("file_name", "snapshot_date", "latest_day").collect():
+        whole = rows.where(F.col("file_name") == file["file_name"])
+        for version in (whole.where(F.col("day") < F.lit(file["latest_day"])), whole):
+            saved = store.write(version, file["snapshot_date"])
+            store.write_feed(hist.json_feed(store.rows_of(saved)), saved)
+    store.clean_up()
+    return store.contents()
+
+
 def _refresh_inputs(spark: SparkSession, data_dir: str, purpose: str, with_history: bool = True):
     ingested = _ingest(spark, data_dir) if with_history else None
     return load_staffing_tables(spark, data_dir), _new_store(spark, purpose, ingested)
@@ -231,6 +255,23 @@ def resume_after_outage(spark: SparkSession, data_dir: str) -> DataFrame:
     return resumed.rows.select(*hist.HISTORY_COLUMNS)
 
 
+def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole report after two runs a week apart, the second of which computed only what had changed.
+
+    The first run sees the timecards as they were a week earlier. ``recomputed`` marks rows of days that
+    the second run computed.
+    """
+    configure(spark)
+    tables = load_staffing_tables(spark, data_dir)
+    known = tables.timecard.where(F.col("updated_at") < timestamp_lit(FIRST_CHANGE_RUN))
+    earlier = StaffingTables(tables.staff_requirement, tables.shift_schedule, tables.roster, known, tables.assignment)
+    store = _new_store(spark, "refresh-changed", None)
+    plans.refresh_changed_days(spark, earlier, store, FIRST_CHANGE_RUN.date(), STANDARD_RUN)
+    saved, changed = plans.refresh_changed_days(spark, tables, store, STANDARD_RUN_DATE, STANDARD_RUN)
+    measures = [F.col(m).cast("long").alias(m) for m in hist.MEASURES]
+    return store.rows_of(saved).select(*hist.KEY, *measures, F.col("day").isin(changed).alias("recomputed"))
+
+
 def refresh_day_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily runs from 2025-02-01 through 2025-03-31, starting with no history."""
     tables, store = _refresh_inputs(spark, data_dir, "refresh-daily", with_history=False)

@@ -130,15 +130,6 @@ def merge_from_cutoff(history: DataFrame, fresh: DataFrame, start: dt.date) -> D
     return append_rows(history.where(F.col("day") < date_lit(start)), fresh)
 
 
-def restate_and_retain(history: DataFrame, fresh: DataFrame, run_date: dt.date, restate_days: int, retain_days: int) -> DataFrame:
-    """Keeps stored days before the restated window, adds the recomputed days, and keeps
-    only the last ``retain_days`` days before the run."""
-    first_restated = run_date - dt.timedelta(days=restate_days)
-    first_kept = run_date - dt.timedelta(days=retain_days)
-    merged = append_rows(history.where(F.col("day") < date_lit(first_restated)), fresh)
-    return merged.where(F.col("day").between(date_lit(first_kept), date_lit(run_date - dt.timedelta(days=1))))
-
-
 # Ordering ----------------------------------------------------------------------------------------
 
 
@@ -150,30 +141,9 @@ def sorted_with_position(rows: DataFrame, null_as_text: bool = True) -> DataFram
     return numbered.select("position", *[c for c in rows.columns]).orderBy("position")
 
 
-def history_then_new(history: DataFrame, fresh: DataFrame) -> DataFrame:
-    """History rows in stored order (``row_index``), then new rows in report order, with
-    one ``position`` over both.
-
-    Numbering buckets are blocks of 1024 stored rows for history and days for new rows.
-    """
-    first = history.withColumn(
-        "_segment",
-        F.struct(
-            F.lit(0).alias("s"), F.floor(F.col("row_index") / 1024).alias("b"), F.lit(None).cast("date").alias("d")
-        ),
-    )
-    second = fresh.withColumn(
-        "_segment", F.struct(F.lit(1).alias("s"), F.lit(None).cast("long").alias("b"), F.col("day").alias("d"))
-    )
-    union = first.unionByName(second, allowMissingColumns=True)
-    if "source_facility_id" not in union.columns:
-        union = union.withColumn("source_facility_id", F.lit(None).cast("string"))
-    order = [
-        F.col("row_index").asc_nulls_last(),
-        *report_order()[1:],
-        F.col("source_facility_id").asc_nulls_first(),
-    ]
-    numbered = number_rows(union, F.col("_segment"), order)
+def in_stored_order(rows: DataFrame) -> DataFrame:
+    """History numbered in stored order (``row_index``), with a 1-based ``position``."""
+    numbered = number_rows(rows, F.floor(F.col("row_index") / 1024), [F.col("row_index").asc()])
     return numbered.select("position", *HISTORY_COLUMNS).orderBy("position")
 
 

@@ -13,6 +13,9 @@ Two merge policies are offered:
 - ``refresh_from_cutoff``: drop stored days from the window start on and append; stop
   without writing when up to date or when the new report is empty.
 
+Only the computed days are written; the saved version shares all others with the history it
+started from.
+
 Recomputing rather than adding is required: distinct counts of people cannot be merged.
 """
 
@@ -26,9 +29,10 @@ from pyspark.sql import functions as F
 
 from rosterlens.operators import history as hist
 from rosterlens.operators import report
-from rosterlens.operators.ordering import merged_order, number_rows, report_order
+from rosterlens.operators.changes import changed_days, input_fingerprints
+from rosterlens.operators.ordering import merged_order, report_order
 from rosterlens.params import RunParams
-from rosterlens.sources.store import LATEST, SnapshotStore
+from rosterlens.sources.store import LATEST, SavedVersion, SnapshotStore
 from rosterlens.sources.tables import StaffingTables
 
 HISTORY_COLUMNS = hist.HISTORY_COLUMNS
@@ -55,19 +59,13 @@ def window_after(mark: dt.date | None, run_date: dt.date, cold_start_days: int =
     return start, end, start > end
 
 
-def _empty_history(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "row_index long, " + ", ".join(
-        ["day date", "facility_id string", "contract_type string"] + [f"{m} double" for m in hist.MEASURES]
-    ))
-
-
-def _pick(store: SnapshotStore, run_date: dt.date, any_file: bool) -> dict | None:
+def _pick(store: SnapshotStore, run_date: dt.date, any_file: bool) -> SavedVersion | None:
     if not store.has_manifest():
         return None
     versions = store.versions()
     chosen = hist.newest_dated_file(versions, run_date) if any_file else hist.latest_snapshot_pick(versions, run_date)
-    found = chosen.join(versions.select("file_name", "commit"), "file_name").collect()
-    return found[0].asDict() if found else None
+    found = chosen.collect()
+    return store.find(found[0]["file_name"]) if found else None
 
 
 def _fresh_report(spark: SparkSession, tables: StaffingTables, params: RunParams, aliased: bool) -> DataFrame:
@@ -77,10 +75,14 @@ def _fresh_report(spark: SparkSession, tables: StaffingTables, params: RunParams
     return hist.as_history(report.headcount_report(tables, params, ordered=False))
 
 
-def _publish(store: SnapshotStore, rows: DataFrame, run_date: dt.date) -> str:
-    path = store.new_folder("feed", run_date.isoformat())
-    hist.json_feed(rows).write.mode("errorifexists").text(path)
-    return path
+def _summary(store: SnapshotStore, saved: SavedVersion, publish: bool) -> dict:
+    """What was saved; with ``publish``, also the JSON feed written from it and the run's figures."""
+    summary = {"commit": saved.commit, "n_rows": sum(d.n_rows for d in saved.days), "data_end": saved.data_end}
+    if publish:
+        rows = store.rows_of(saved)
+        summary["feed"] = store.write_feed(hist.json_feed(hist.history_rows(rows)), saved)
+        summary.update(report.refresh_summary(rows).collect()[0].asDict())
+    return summary
 
 
 def refresh_replace_days(
@@ -91,7 +93,6 @@ def refresh_replace_days(
     params: RunParams,
     publish: bool = True,
     cold_start_days: int = 30,
-    store_order: bool = True,
 ) -> RefreshOutcome:
     """Daily refresh that replaces stored days with recomputed ones.
 
@@ -100,26 +101,12 @@ def refresh_replace_days(
     when nothing was pending, so a same-day rerun replaces it with the same rows.
     """
     picked = _pick(store, run_date, any_file=False)
-    mark = picked["data_end"] if picked else None
-    start, end, up_to_date = window_after(mark, run_date, cold_start_days)
-    history = store.read(picked["file_name"], picked["commit"]) if picked else _empty_history(spark)
-    history = hist.history_rows(history)
-    if up_to_date:
-        merged = history
-    else:
-        # Merging and numbering read the new rows more than once; staged, the report runs once.
-        fresh = store.stage(_fresh_report(spark, tables, params.with_window(start, end), aliased=False))
-        merged = hist.merge_replace_days(history, fresh)
-    if store_order:
-        merged = number_rows(merged, F.col("day"), merged_order()[1:]).withColumn("row_index", F.col("position") - 1)
-    written = store.write(merged.drop("position"), run_date)
-    saved = store.read(LATEST, written["commit"])
-    summary = dict(written)
-    if publish:
-        summary["feed"] = _publish(store, hist.history_rows(saved), run_date)
-        summary.update(report.refresh_summary(saved).collect()[0].asDict())
-    rows = saved.select((F.col("row_index") + 1).alias("position"), *HISTORY_COLUMNS).orderBy("position")
-    return RefreshOutcome(run_date, start, end, up_to_date, picked["file_name"] if picked else None, True, rows, summary)
+    start, end, up_to_date = window_after(picked.data_end if picked else None, run_date, cold_start_days)
+    fresh = None if up_to_date else _fresh_report(spark, tables, params.with_window(start, end), aliased=False)
+    saved = store.write(fresh, run_date, shared=picked, order=merged_order()[1:])
+    rows = hist.sorted_with_position(hist.history_rows(store.rows_of(saved)))
+    summary = _summary(store, saved, publish)
+    return RefreshOutcome(run_date, start, end, up_to_date, picked.version if picked else None, True, rows, summary)
 
 
 def refresh_from_cutoff(
@@ -140,28 +127,19 @@ def refresh_from_cutoff(
     report order.
     """
     picked = _pick(store, run_date, any_file=True)
-    mark = picked["data_end"] if picked else None
-    start, end, up_to_date = window_after(mark, run_date, cold_start_days)
-    loaded = store.read(picked["file_name"], picked["commit"]) if picked else _empty_history(spark)
-
-    def as_loaded() -> DataFrame:
-        numbered = number_rows(loaded, F.floor(F.col("row_index") / 1024), [F.col("row_index").asc()])
-        return numbered.select("position", *HISTORY_COLUMNS).orderBy("position")
-
-    if up_to_date:
-        return RefreshOutcome(run_date, start, end, True, picked and picked["file_name"], False, as_loaded())
-    fresh = store.stage(_fresh_report(spark, tables, params.with_window(start, end), aliased=True))
-    if fresh.isEmpty():
-        return RefreshOutcome(run_date, start, end, False, picked and picked["file_name"], False, as_loaded())
-    kept = loaded.where(F.col("day") < F.lit(start))
-    merged = hist.history_then_new(kept, fresh)
-    written = store.write(merged.withColumn("row_index", F.col("position") - 1).drop("position"), run_date)
-    saved = store.read(LATEST, written["commit"])
-    summary = dict(written)
-    if publish:
-        summary["feed"] = _publish(store, hist.history_rows(saved), run_date)
-    rows = saved.select((F.col("row_index") + 1).alias("position"), *HISTORY_COLUMNS).orderBy("position")
-    return RefreshOutcome(run_date, start, end, False, picked and picked["file_name"], True, rows, summary)
+    version = picked.version if picked else None
+    start, end, up_to_date = window_after(picked.data_end if picked else None, run_date, cold_start_days)
+    fresh = None
+    if not up_to_date:
+        fresh = store.stage(_fresh_report(spark, tables, params.with_window(start, end), aliased=True))
+    if fresh is None or fresh.isEmpty():
+        loaded = store.rows_of(picked) if picked else store.no_rows()
+        return RefreshOutcome(run_date, start, end, up_to_date, version, False, hist.in_stored_order(loaded))
+    kept = picked.keeping(lambda day: day is not None and day < start) if picked else None
+    order = [*report_order()[1:], F.col("source_facility_id").asc_nulls_first()]
+    saved = store.write(fresh, run_date, shared=kept, order=order)
+    rows = hist.in_stored_order(store.rows_of(saved))
+    return RefreshOutcome(run_date, start, end, False, version, True, rows, _summary(store, saved, publish))
 
 
 def restate_window_refresh(
@@ -181,13 +159,29 @@ def restate_window_refresh(
     """
     picked = _pick(store, run_date, any_file=False)
     start, end = run_date - dt.timedelta(days=restate_days), run_date - dt.timedelta(days=1)
-    history = hist.history_rows(store.read(picked["file_name"], picked["commit"]) if picked else _empty_history(spark))
-    fresh = store.stage(_fresh_report(spark, tables, params.with_window(start, end), aliased=False))
-    merged = hist.restate_and_retain(history, fresh, run_date, restate_days, retain_days)
-    ordered = number_rows(merged, F.col("day"), report_order()[1:]).withColumn("row_index", F.col("position") - 1)
-    written = store.write(ordered.drop("position"), run_date)
-    saved = store.read(LATEST, written["commit"])
-    return RefreshOutcome(run_date, start, end, False, picked and picked["file_name"], True, hist.history_rows(saved), written)
+    first_kept = run_date - dt.timedelta(days=retain_days)
+    fresh = _fresh_report(spark, tables, params.with_window(max(start, first_kept), end), aliased=False)
+    kept = picked.keeping(lambda day: day is not None and first_kept <= day < start) if picked else None
+    saved = store.write(fresh, run_date, shared=kept, order=report_order()[1:])
+    rows = hist.history_rows(store.rows_of(saved))
+    return RefreshOutcome(run_date, start, end, False, picked.version if picked else None, True, rows, _summary(store, saved, False))
+
+
+def refresh_changed_days(
+    spark: SparkSession, tables: StaffingTables, store: SnapshotStore, run_date: dt.date, params: RunParams
+) -> tuple[SavedVersion, list[dt.date]]:
+    """Brings the stored report of a whole window up to date, computing only the days whose input rows changed.
+
+    The latest copy holds a fingerprint of each day's input rows, whichever tables they come from. Days with
+    the same fingerprint stay as stored, so late timecards cost the days they belong to. Returns what was
+    saved and the days computed anew; without a change, none is and nothing but the manifest is written.
+    """
+    known = store.find(LATEST)
+    now = {r["day"]: r["fingerprint"] for r in input_fingerprints(tables, params).collect()}
+    changed = changed_days(known.inputs if known else {}, now)
+    fresh = _fresh_report(spark, tables, params.with_days(changed), aliased=False) if changed else None
+    kept = known.keeping(lambda day: day in now and day not in changed) if known else None
+    return store.write(fresh, run_date, shared=kept, order=report_order()[1:], inputs=now), changed
 
 
 def refresh_day_by_day(
@@ -206,6 +200,6 @@ def refresh_day_by_day(
     outcome = None
     day = first_run
     while day <= last_run:
-        outcome = refresh_replace_days(spark, tables, store, day, params, publish=False, store_order=False)
+        outcome = refresh_replace_days(spark, tables, store, day, params, publish=False)
         day += dt.timedelta(days=1)
     return outcome

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,18 +43,38 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Files whose footers are read at the same time; each is a small Spark job of its own.
+FOOTERS_AT_ONCE = 32
+
+
+def file_problems(spark: SparkSession, declared: T.StructType, path: str) -> dict[str, list[str]]:
+    """What does not fit the declared schema, for every file of a table that has such a problem.
+
+    Spark takes a folder's schema from one of its files, and reads a column that another file lacks as
+    NULL. So the footer of every file is read, on the executors and through Spark's own file systems.
+    """
+
+    def problems(file: str) -> list[str]:
+        return schema_problems(declared, spark.read.parquet(file).schema)
+
+    files = sorted(spark.read.schema(declared).parquet(path).inputFiles())
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        return {file: found for file, found in zip(files, pool.map(problems, files), strict=True) if found}
+
+
 def scan_table(spark: SparkSession, data_dir: str, name: str, validate: bool = True) -> DataFrame:
     """Read one input table with its declared schema.
 
-    With ``validate`` the stored Parquet schema (file footers only, no data) is checked
-    first, and a missing or mistyped declared column raises :class:`SchemaMismatch`.
+    With ``validate`` the stored schema of every Parquet file (footers only, no data) is checked
+    first, and a missing or mistyped declared column raises :class:`SchemaMismatch` with the names of
+    the files.
     """
     declared = schemas.ALL_TABLES[name]
     path = table_path(data_dir, name)
     if validate:
-        problems = schema_problems(declared, spark.read.parquet(path).schema)
+        problems = file_problems(spark, declared, path)
         if problems:
-            raise SchemaMismatch(f"{name}: " + "; ".join(problems))
+            raise SchemaMismatch(f"{name}: " + "; ".join(f"{file}: {', '.join(found)}" for file, found in problems.items()))
     return spark.read.schema(declared).parquet(path)
 
 

@@ -144,6 +144,54 @@ def test_store_versions_are_atomic_and_reruns_replace_only_their_own(spark):
     assert {(r["snapshot_date"], r["count"]) for r in dated} == {(D(2024, 1, 3), 2), (D(2024, 1, 4), 4)}
 
 
+def stored_days(spark, store):
+    """Every stored day with the rows its files hold, by commit."""
+    rows = spark.read.parquet(f"{store.root}/data").groupBy("commit", "day").count().collect()
+    return {(r["commit"], r["day"].day): r["count"] for r in rows}
+
+
+def test_versions_share_the_days_that_did_not_change(spark):
+    store = SnapshotStore(spark, fresh_work_dir(spark, "store-test"), new=True)
+    first = store.write(history_frame(spark, [1, 2, 3]), D(2024, 1, 4))
+    changed = history_frame(spark, [3, 4]).withColumn("requested_total", F.lit(9.0))
+    second = store.write(changed, D(2024, 1, 5), shared=first)
+    same = store.write(None, D(2024, 1, 6), shared=second.keeping(lambda day: day > D(2024, 1, 1)))
+    written = {(first.commit, 1): 1, (first.commit, 2): 1, (first.commit, 3): 1, (second.commit, 3): 1, (second.commit, 4): 1}
+    assert stored_days(spark, store) == written
+
+    def totals(version):
+        return {r["day"].day: r["requested_total"] for r in store.read(version).collect()}
+
+    assert totals("2024-01-04") == {1: 1.0, 2: 2.0, 3: 3.0}
+    assert totals("2024-01-05") == {1: 1.0, 2: 2.0, 3: 9.0, 4: 9.0}
+    assert totals("2024-01-06") == totals(LATEST) == {2: 2.0, 3: 9.0, 4: 9.0}
+    assert same.data_end == D(2024, 1, 4) and store.read_all_dated().count() == 3 + 4 + 3
+
+
+def test_clean_up_removes_what_this_store_object_superseded(spark):
+    root = fresh_work_dir(spark, "store-test")
+    earlier = SnapshotStore(spark, root, new=True)
+    old = earlier.write(history_frame(spark, [1, 2]), D(2024, 1, 3))
+    store = SnapshotStore(spark, root)
+    rerun = store.write(history_frame(spark, [2]), D(2024, 1, 3), shared=old)
+    failed = store.write(history_frame(spark, [1, 2, 3]), D(2024, 1, 4), shared=rerun)
+    feed = store.write_feed(hist.json_feed(hist.history_rows(store.rows_of(failed))), failed)
+    last = store.write(history_frame(spark, [3]), D(2024, 1, 4), shared=rerun)
+    store.stage(history_frame(spark, [5])).count()
+    before = {version: store.read(version).count() for version in ("2024-01-03", "2024-01-04", LATEST)}
+
+    removed = store.clean_up()
+    assert len(removed) == 3 and feed in removed and f"{root}/data/commit={failed.commit}" in removed
+    # Day 2 of the earlier run is superseded too, but only its own run may delete it.
+    assert stored_days(spark, store) == {(old.commit, 1): 1, (old.commit, 2): 1, (rerun.commit, 2): 1, (last.commit, 3): 1}
+    left = store.superseded_days().collect()
+    assert [(r["commit"], r["day"]) for r in left] == [(old.commit, D(2024, 1, 2))]
+    assert {version: store.read(version).count() for version in before} == before
+    assert {r["version"]: r["n_rows"] for r in store.contents().collect()} == before
+    assert store.clean_up() == []
+    assert earlier.clean_up() == [f"{root}/data/commit={old.commit}/version=2024-01-03/day=2024-01-02"]
+
+
 def test_elements_and_numbers_that_cannot_be_read_are_set_aside_alone(spark):
     # The file is made up for this test.
     payload = '[7, {"day": "2025-01-01", "facility_id": "FC03", "requested_workable": "12d"}, {"day": "2025-01-02"}, null]'

@@ -11,7 +11,7 @@ from rosterlens.operators.report import headcount_report
 from rosterlens.plans import refresh as plans
 from rosterlens.session import fresh_work_dir
 from rosterlens.sources.store import SnapshotStore
-from rosterlens.sources.tables import load_staffing_tables
+from rosterlens.sources.tables import StaffingTables, load_staffing_tables
 
 from tests.compare import assert_same_rows
 
@@ -68,3 +68,39 @@ def test_a_run_after_an_outage_goes_on_from_the_latest_copy(spark, sf0001):
     late = plans.refresh_replace_days(spark, tables, store, dt.date(2025, 3, 20), STANDARD_RUN, publish=False)
     assert late.window_start == dt.date(2025, 3, 10)
     assert late.rows.select("day").distinct().count() > stored
+
+
+def test_only_days_with_changed_input_rows_are_computed_again(spark, sf0001):
+    tables = load_staffing_tables(spark, sf0001)
+    run = STANDARD_RUN.with_window(dt.date(2025, 3, 10), dt.date(2025, 3, 23))
+    store = SnapshotStore(spark, fresh_work_dir(spark, "test-changed"), new=True)
+
+    def refresh(run_date, **changed):
+        inputs = {name: getattr(tables, name) for name in ("staff_requirement", "shift_schedule", "roster", "timecard", "assignment")}
+        inputs |= changed
+        saved, days = plans.refresh_changed_days(spark, StaffingTables(**inputs), store, dt.date(2025, 3, run_date), run)
+        once = hist.as_history(headcount_report(StaffingTables(**inputs), run, ordered=False))
+        assert_same_rows(hist.history_rows(store.rows_of(saved)), once)
+        return saved, [d.day for d in days]
+
+    cards, day = tables.timecard, F.to_date("applied_for")
+    first, days = refresh(24)
+    assert days == list(range(10, 24))
+    shuffled, days = refresh(25, timecard=cards.repartition(5, "updated_at"), roster=tables.roster.repartition(3))
+    assert days == [] and shuffled.days == first.days
+    late = cards.unionByName(cards.where((day == dt.date(2025, 3, 12)) & (F.col("employee_id") % 5 == 0)))
+    second, days = refresh(26, timecard=late)
+    assert days == [12] and {d.day.day for d in second.days if d.commit == second.commit} == {12}
+    assert_same_rows(store.rows_of(first), store.read("2025-03-24"))
+
+    reassigned = tables.assignment.withColumn("provider_id", F.when(F.col("provider_id").isNull(), 1).otherwise(F.col("provider_id")))
+    assert refresh(27, timecard=late, assignment=reassigned)[1] == list(range(10, 24))
+    cancelled = tables.roster.where("NOT (from_date >= DATE'2025-03-18' AND from_date = to_date)")
+    assert min(refresh(28, timecard=late, assignment=reassigned, roster=cancelled)[1], default=31) >= 18
+    request = tables.staff_requirement.withColumn(
+        "details", F.filter("details", lambda d: ~((d["from_date"] >= dt.date(2025, 3, 15)) & (d["quantity"] > 3)))
+    )
+    assert min(refresh(29, timecard=late, assignment=reassigned, roster=cancelled, staff_requirement=request)[1]) >= 15
+    off = tables.shift_schedule.withColumn("is_deleted", F.lit(True))
+    changed = refresh(30, timecard=late, assignment=reassigned, roster=cancelled, staff_requirement=request, shift_schedule=off)[1]
+    assert changed == list(range(10, 24))
