@@ -36,6 +36,9 @@ APPEND_HISTORY_FILE = "report_2025-03-17.json"
 DROP_WINDOW = (dt.date(2025, 3, 20), dt.date(2025, 3, 30))
 APPEND_WINDOW = (dt.date(2025, 3, 17), dt.date(2025, 3, 30))
 
+# First and last date for which the report as known then is given.
+KNOWN_ON_DATES = (dt.date(2025, 3, 10), dt.date(2025, 3, 31))
+
 # Last run before an outage of two weeks, in the job that resumes after it.
 RUN_BEFORE_OUTAGE = dt.date(2025, 3, 17)
 
@@ -125,6 +128,13 @@ def restated_days_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.restated_days(stored, fresh)
 
 
+def report_known_on(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report as it was known on each date of the last weeks, to explain decisions taken on it."""
+    first, last = KNOWN_ON_DATES
+    dates = spark.range((last - first).days + 1).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("known_on"))
+    return hist.known_on(_ingest(spark, data_dir).rows, dates)
+
+
 # Merging ------------------------------------------------------------------------------------
 
 

@@ -5,13 +5,28 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlens.jobs import STANDARD_RUN
-from rosterlens.operators import attendance, demand, people, report, restatement, roster, schedules, sites
+from rosterlens.operators import (
+    attendance,
+    demand,
+    filling,
+    people,
+    people_summaries,
+    report,
+    restatement,
+    roster,
+    schedules,
+    site_presence,
+    sites,
+)
 from rosterlens.params import RunParams
 from rosterlens.session import configure, written_once
 from rosterlens.sources.tables import FolderTables, load_staffing_tables, nested_input_scan as scan_inputs
 
+# Days after the standard run for which open places are covered.
+COVER_WINDOW = (dt.date(2025, 3, 31), dt.date(2025, 4, 6))
 
 # Days after the standard run that the staffing outlook covers.
 OUTLOOK_WINDOW = (dt.date(2025, 3, 31), dt.date(2025, 4, 13))
@@ -36,6 +51,13 @@ def _matched(t: FolderTables, p: RunParams) -> DataFrame:
     return attendance.timecard_assignment_match(present, t.assignment, p.as_of)
 
 
+def _clocked(t: FolderTables, p: RunParams) -> DataFrame:
+    """Present cards on live assignments, with their first and last clock event."""
+    cards = attendance.timecard_resolved(t.timecard, p, *people.clock_span())
+    present = attendance.present_timecards(cards, p.sites)
+    return attendance.timecard_assignment_match(present, t.assignment, p.as_of, ("clock_in", "clock_out"))
+
+
 def _report(spark: SparkSession, data_dir: str, p: RunParams = STANDARD_RUN, ordered: bool = False) -> DataFrame:
     return report.headcount_report(_tables(spark, data_dir), p, ordered=ordered)
 
@@ -300,12 +322,47 @@ def double_booked_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worked_hours_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours each employee worked per ISO week over every site, from clock events."""
-    t, everywhere = _tables(spark, data_dir), STANDARD_RUN.all_sites()
-    cards = attendance.timecard_resolved(t.timecard, everywhere, *people.clock_span())
-    present = attendance.present_timecards(cards, everywhere.sites)
-    return people.worked_hours_weekly(
-        attendance.timecard_assignment_match(present, t.assignment, everywhere.as_of, ("clock_in", "clock_out"))
-    )
+    return people.worked_hours_weekly(_clocked(_tables(spark, data_dir), STANDARD_RUN.all_sites()))
+
+
+def peak_people_on_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most people on site at the same time per site and day, and when, to plan space and evacuation."""
+    return site_presence.peak_people_on_site(_clocked(_tables(spark, data_dir), STANDARD_RUN), STANDARD_RUN)
+
+
+def retention_by_start_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the people who start at a site in a week still work there in later weeks."""
+    return site_presence.retention_by_start_week(_matched(_tables(spark, data_dir), STANDARD_RUN), STANDARD_RUN)
+
+
+def distinct_people_any_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many people were booked, present and both, for every run of whole weeks of the standard run.
+
+    One summary per site and day is stored first; all spans are answered from those.
+    """
+    t = _tables(spark, data_dir)
+    summaries = written_once(people_summaries.daily_people(_matches(t, STANDARD_RUN, distinct=False), _matched(t, STANDARD_RUN)), "daily-people")
+    weeks = [STANDARD_RUN.window_start + dt.timedelta(weeks=n) for n in range((STANDARD_RUN.window_end - STANDARD_RUN.window_start).days // 7 + 1)]
+    spans = [(first, last + dt.timedelta(days=6)) for first in weeks for last in weeks if first <= last]
+    return people_summaries.distinct_people(summaries, spark.createDataFrame(spans, "first_day date, last_day date"))
+
+
+def time_to_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each approved request line waited until enough people were booked."""
+    t = _tables(spark, data_dir)
+    return filling.time_to_fill(t.staff_requirement, t.booking, STANDARD_RUN.sites, STANDARD_RUN.as_of)
+
+
+def cover_short_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who could fill next week's open places: people who know the site and are booked nowhere that day."""
+    t, ahead = _tables(spark, data_dir), STANDARD_RUN.with_window(*COVER_WINDOW)
+    days = demand.with_workable_count(demand.approved_demand(t.staff_requirement, ahead), _calendar(t, ahead))
+    places = written_once(filling.open_places(days, _matches(t, ahead)), "open-places")
+    known = people.present_triples(_matched(t, STANDARD_RUN)).select("person_id", "facility_id").distinct()
+    week = F.explode(F.sequence(F.lit(ahead.window_start), F.lit(ahead.window_end))).alias("day")
+    busy = _matches(t, ahead.all_sites(), distinct=False).select("day", "person_id")
+    free = known.select("person_id", "facility_id", week).join(busy, ["day", "person_id"], "left_anti")
+    return filling.cover_short_lines(places, written_once(free, "free-people"))
 
 
 def staffing_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,6 +417,12 @@ def unknown_site_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.unknown_site_codes(t.staff_requirement, t.timecard, t.facility_alias)
 
 
+def site_code_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every unknown site code the known sites it most resembles, so that misspelt rows can be corrected."""
+    t = _tables(spark, data_dir)
+    return sites.site_code_suggestions(t.staff_requirement, t.timecard, t.facility_alias)
+
+
 def late_timecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timecards that arrived after their day had been reported."""
     return attendance.late_timecards(_tables(spark, data_dir).timecard, STANDARD_RUN)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlens.functions import date_lit
@@ -215,6 +215,22 @@ def measure_rollup(rows: DataFrame, by: tuple[str, ...] = tuple(KEY)) -> DataFra
     return grouped.select(*flags.values(), *by, *MEASURES)
 
 
+def known_on(rows: DataFrame, dates: DataFrame) -> DataFrame:
+    """The history as it was known on each of the ``dates`` (column ``known_on``).
+
+    ``rows`` are those of dated files, with ``file_name`` and ``snapshot_date``. On a date the newest file saved by then is
+    known, however old; of files saved on one day, the last by name. A file without rows hides nothing. Only
+    file names and dates are sorted together, one row each.
+    """
+    files = rows.where("snapshot_date IS NOT NULL").groupBy("snapshot_date").agg(F.max("file_name").alias("file_name"))
+    asked = dates.select(F.col("known_on").alias("snapshot_date"), F.lit(None).cast("string").alias("file_name"), F.lit(True).alias("asked"))
+    timeline = files.withColumn("asked", F.lit(False)).unionByName(asked.distinct())
+    so_far = Window.orderBy("snapshot_date", "asked").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    newest = timeline.withColumn("file_name", F.last("file_name", ignorenulls=True).over(so_far))
+    newest = newest.where(F.col("asked") & F.col("file_name").isNotNull()).select(F.col("snapshot_date").alias("known_on"), "file_name")
+    return newest.join(rows.select("file_name", *HISTORY_COLUMNS), "file_name").select("known_on", "file_name", *HISTORY_COLUMNS)
+
+
 # Publishing ------------------------------------------------------------------------------------
 
 

@@ -125,8 +125,19 @@ STAFFING_INPUTS = {
     "assignment": ASSIGNMENT,
 }
 
+BOOKING = T.StructType(
+    [
+        T.StructField("booking_id", T.LongType()),
+        T.StructField("person_id", T.LongType()),
+        T.StructField("detail_id", T.LongType()),
+        T.StructField("booked_at", T.TimestampNTZType()),
+        T.StructField("cancelled_at", T.TimestampNTZType()),
+    ]
+)
+
 ALL_TABLES = {
     **STAFFING_INPUTS,
+    "booking": BOOKING,
     "facility_alias": FACILITY_ALIAS,
     "report_snapshot": REPORT_SNAPSHOT,
 }

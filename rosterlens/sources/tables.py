@@ -80,7 +80,7 @@ def scan_table(spark: SparkSession, data_dir: str, name: str, validate: bool = T
 
 @dataclass(frozen=True)
 class StaffingTables:
-    """The five nested staffing inputs plus the site alias lookup."""
+    """The five nested staffing inputs, the site alias lookup and the times of bookings."""
 
     staff_requirement: DataFrame
     shift_schedule: DataFrame
@@ -88,6 +88,7 @@ class StaffingTables:
     timecard: DataFrame
     assignment: DataFrame
     facility_alias: DataFrame | None = None
+    booking: DataFrame | None = None
 
 
 class FolderTables:
