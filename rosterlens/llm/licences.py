@@ -102,8 +102,8 @@ def postfix(expression: str) -> list[str]:
             operand_next = False
         else:
             break
-    if operand_next and waiting and waiting[-1] in _STRENGTH:
-        waiting.pop()  # an operator without its right side
+    while operand_next and waiting:
+        operand_next = waiting.pop() == "("  # brackets without content, then the operator without its right side
     out.extend(w for w in reversed(waiting) if w != "(")
     return out
 
