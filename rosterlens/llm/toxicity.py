@@ -6,8 +6,9 @@ ending never seen before. Landmark words (Nyström) turn the kernel into a few h
 a linear support vector machine is trained. Its decision is a sum over letter groups, so scoring a
 corpus is one table look-up per group and the cost does not depend on the number of landmarks.
 
-Labels are per text. A text counts as toxic for its worst word, so words that toxic texts hold and clean
-texts do not are the positive examples, and the words of clean texts the negative ones.
+Labels are per text, and a text is as toxic as its worst word. So the machine is trained on labelled texts that
+each stand with the word it finds worst in them: it learns from the texts, finds their worst words with
+what it has learned, and learns again. It starts from words that toxic texts hold and clean texts do not.
 """
 
 from __future__ import annotations
@@ -26,8 +27,9 @@ from rosterlens.llm.shingles import word_hashes, word_spans
 
 TRAINING_TEXTS = 20_000  # labelled texts a model is fitted on at most
 LANDMARKS = 512
-EXAMPLE_WORDS = 4_000  # of each kind
-DISGUISED = 100  # insults that are also learned with a letter put in or left out
+CLEAN_WORDS = 4_000  # words of clean texts, drawn by hash, that are examples in every turn
+DISGUISED = 100  # of the most common insults that are also learned with a letter put in or left out
+TURNS = 3  # of learning and finding worst words
 GAP_PRICE = 0.6  # factor for each letter that a group leaves out
 REACH = 6  # letters a group of four spans at most
 WORDS_AT_ONCE = 16_384  # different words judged together, which bounds the memory of a task
@@ -229,65 +231,60 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def fit_toxicity(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> ToxicityModel:
     """Fit a model on texts labelled 0 or 1 (columns ``id``, ``text``, ``toxic``).
 
-    At most about ``texts`` of them are used, chosen by a hash of the id. Word counts are made in Spark;
-    only example words and one margin per training text reach the driver. Without texts of both kinds
-    the model scores every text alike, by the share of toxic ones.
+    At most about ``texts`` of them are used, chosen by a hash of the id, and stored once. Word counts are made
+    in Spark; only example words and one margin per training text reach the driver. Without toxic texts
+    every text scores below 0.5, and without clean ones above.
     """
     labelled = labelled.where("toxic IN (0, 1)")
-    total = labelled.count()
-    share = min(1.0, texts / max(1, total))
-    sample = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000)).select(
-        "text", F.col("toxic").cast("long").alias("toxic")
-    )
+    chosen = _hashed_share(labelled, texts).select("text", F.col("toxic").cast("long").alias("toxic"))
+    return _fit(stored(chosen, "toxic-sample"))
+
+
+def _hashed_share(labelled: DataFrame, texts: int) -> DataFrame:
+    """About ``texts`` of the rows, or all if there are no more, always the same ones."""
+    share = min(1.0, texts / max(1, labelled.count()))
+    return labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
+
+
+def _fit(sample: DataFrame) -> ToxicityModel:
+    sizes = dict(sample.groupBy("toxic").count().collect())
+    rate = (sizes.get(1, 0) + 0.5) / (sum(sizes.values()) + 2)
+    blind = ToxicityModel(np.zeros(_GROUPS), FLOOR, 0.0, float(np.log(rate / (1 - rate))))
+    if len(sizes) < 2:
+        return blind
     words = stored(
         sample.mapInArrow(_distinct_words, "word string, toxic long")
-        .where(F.length("word").between(3, 40))
         .groupBy("word")
         .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("clean")),
         "toxic-words",
     )
-    sizes = dict(sample.groupBy("toxic").count().collect())
-    rate = (sizes.get(1, 0) + 0.5) / (sum(sizes.values()) + 1)
-    blind = ToxicityModel(np.zeros(_GROUPS), FLOOR, 0.0, float(np.log(rate / (1 - rate))))
-    if len(sizes) < 2:
-        return blind
     # Words at least 30 times as frequent in toxic texts, and in three of them or more.
     odds = sizes[0] / sizes[1]
     suspects = words.where((F.col("bad") >= 3) & (F.col("bad") * odds >= 30 * (F.col("clean") + 0.5)))
-    bad = suspects.orderBy(F.desc("bad"), "word").limit(EXAMPLE_WORDS).toPandas()
-    clean = words.where("clean > 0").orderBy(F.xxhash64("word"), "word").limit(EXAMPLE_WORDS).toPandas()
+    bad = suspects.orderBy(F.desc("bad"), "word").toPandas()
+    clean = words.where("clean > 0").orderBy(F.xxhash64("word"), "word").limit(CLEAN_WORDS).toPandas()
     if bad.empty or clean.empty:
         return blind
 
     # The most common insults are also learned in disguise, at a lower weight.
-    hidden = [(form, n / 4) for word, n in zip(bad["word"][:DISGUISED], bad["bad"]) for form in disguised(word)]
-    model, hard = None, clean.iloc[:0]
-    for turn in range(3):
-        examples = [*bad["word"], *(form for form, _ in hidden), *clean["word"], *hard["word"]]
-        signs = np.repeat([1.0, -1.0], [len(bad) + len(hidden), len(clean) + len(hard)])
-        weight = np.sqrt(np.concatenate([bad["bad"], [n for _, n in hidden], clean["clean"], hard["clean"]]))
-        landmarks = list(dict.fromkeys([*bad["word"][: LANDMARKS // 2], *hard["word"][: LANDMARKS // 4], *clean["word"]]))[:LANDMARKS]
+    common = bad[:DISGUISED]
+    hidden = [(form, n / 4) for word, n in zip(common["word"], common["bad"], strict=True) for form in disguised(word)]
+    fixed = [*zip(bad["word"], bad["bad"], strict=True), *hidden, *((word, -n) for word, n in zip(clean["word"], clean["clean"], strict=True))]
+    known: dict[str, float] = {}  # worst words met so far: toxic less clean texts that stand with the word
+    for _ in range(TURNS):
+        examples = [*(word for word, _ in fixed), *known]
+        counts = np.array([*(n for _, n in fixed), *known.values()], float)
+        mistaken = sorted((word for word in known if known[word] < 0), key=known.get)
+        landmarks = list(dict.fromkeys([*bad["word"][: LANDMARKS // 2], *mistaken[: LANDMARKS // 4], *clean["word"]]))[:LANDMARKS]
         values, vectors = np.linalg.eigh(kernel(landmarks, landmarks))
         spread = vectors[:, values > 1e-3] / np.sqrt(values[values > 1e-3])
-        w, offset = train_svm(kernel(examples, landmarks) @ spread, signs, weight)
+        w, offset = train_svm(kernel(examples, landmarks) @ spread, np.sign(counts), np.sqrt(np.abs(counts)))
         owner, groups, weights = kernel_features(landmarks)
         model = ToxicityModel(np.bincount(groups, weights * (spread @ w)[owner], _GROUPS), offset)
-        if turn == 2:
-            break
-        # Clean words that the model takes for insults become examples of the next turn.
-        fitted = model
-
-        def margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = fitted.word_margins(*_packed(batch.column("word").to_pylist()))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], ["word", "clean", "margin"])
-
-        mistaken = words.where("clean > 0").select("word", "clean").mapInArrow(margins, "word string, clean long, margin double")
-        more = mistaken.where(F.col("margin") > FLOOR / 2).orderBy(F.desc("margin"), "word").limit(EXAMPLE_WORDS // 2).toPandas()
-        hard = more if hard.empty else hard._append(more).drop_duplicates("word")
-
-    judged = sample.withColumn("id", F.lit(0)).mapInArrow(_score(model, ["toxic"]), "id int, toxic long, margin double, score double, word string")
-    seen = judged.select("toxic", "margin").toPandas()
+        judged = sample.withColumn("id", F.lit(0)).mapInArrow(_score(model, ["toxic"]), "id int, toxic long, margin double, score double, word string")
+        seen = judged.select("toxic", "margin", F.lower("word").alias("word")).toPandas()
+        balance = seen.assign(n=2.0 * seen["toxic"] - 1).groupby("word")["n"].sum()
+        known |= balance[balance != 0].to_dict()
     slope, shift = _calibrate(seen["margin"].to_numpy(), seen["toxic"].to_numpy(float))
     return ToxicityModel(model.groups, model.offset, slope, shift)
 
@@ -332,14 +329,23 @@ def held_out(id_column: str = "doc_id"):
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % 5 == 0
 
 
-def fit_on_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit a model on the labelled documents that are not held out (``labels``: ``doc_id``, ``toxic``)."""
-    marks = labels.where(~held_out()).select(F.col("doc_id").alias("id"), "toxic").distinct()
-    return fit_toxicity(documents.select(F.col("doc_id").alias("id"), "text").join(marks, "id"))
+def fit_on_labels(documents: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS) -> ToxicityModel:
+    """Fit a model on about ``texts`` labelled documents that are not held out (``labels``: ``doc_id``, ``toxic``).
+
+    The ids are chosen before the texts are read. There are few enough of them to be broadcast, so no text
+    is shuffled.
+    """
+    marks = labels.where(~held_out() & F.col("toxic").isin(0, 1)).select(F.col("doc_id").alias("id"), F.col("toxic").cast("long").alias("toxic"))
+    chosen = F.broadcast(_hashed_share(marks.distinct(), texts))
+    return _fit(stored(documents.select(F.col("doc_id").alias("id"), "text").join(chosen, "id").drop("id"), "toxic-sample"))
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents whose score is below ``threshold``, with all their columns."""
+    """The documents whose score is below ``threshold``, with all their columns.
+
+    Null and empty texts stay, and so does everything when no label is toxic. Rows with equal ids stay or go
+    together. An empty table stays empty.
+    """
     scores = score_toxicity(documents, fit_on_labels(documents, labels))
     toxic = scores.where(F.col("score") >= threshold).select(F.col("id").alias("doc_id")).distinct()
     return documents.join(toxic, "doc_id", "left_anti").select(*documents.columns)
