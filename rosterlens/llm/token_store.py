@@ -32,6 +32,7 @@ from rosterlens.llm.shingles import mix
 BUCKET_KEYS = 4
 SLICE_BYTES = 16 << 20  # text taken at once; larger slices repeat more of their words
 ROW_BYTES = 1 << 19  # of different words that the tokenizer gets in one call
+REMEMBERED_BYTES = 16 << 20  # of different words whose ids a worker keeps from slice to slice
 SPARE = 0.25  # slots beyond the keys while buckets are placed; keys that land there move into gaps
 SHARDS_SCHEMA = "name string, first_key long, last_key long, n_keys long, n_tokens long, width int"
 
@@ -112,7 +113,8 @@ def _cut_places(raw: np.ndarray) -> np.ndarray:
 class TextTokenizer:
     """Whole texts to ids with a byte-level BPE vocabulary of the tokenizers library.
 
-    Texts are cut at places that no token can cross and every different fragment is tokenized once.
+    Texts are cut at places that no token can cross and every different fragment is tokenized once. The ids
+    of the first fragments met, up to a bound, are kept for later texts.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -123,6 +125,8 @@ class TextTokenizer:
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         names = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
         self.widths = np.array([len(name) for name in names], np.int64)  # one character stands for one byte
+        self.known = pa.array([], pa.large_string())
+        self.known_lengths, self.known_ids = np.empty(0, np.int64), np.empty(0, self.dtype)
 
     def ids(self, texts: pa.Array) -> list[np.ndarray]:
         filled = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -137,9 +141,34 @@ class TextTokenizer:
         buffers = [None, pa.py_buffer(bounds.astype(np.int64)), data]
         fragments = pa.LargeStringArray.from_buffers(len(bounds) - 1, *buffers[1:]).dictionary_encode()
 
+        lengths, flat = self._look_up(fragments.dictionary)
+        first = np.cumsum(lengths) - lengths
+        used = fragments.indices.to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(lengths[used])])
+        ids = flat[np.repeat(first[used] - ends[:-1], lengths[used]) + np.arange(ends[-1])]
+        return np.split(ids, ends[np.searchsorted(bounds, offsets[1:-1])])
+
+    def _look_up(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each different fragment has, and all those ids, one fragment after another."""
+        at = np.array(pc.fill_null(pc.index_in(fragments, value_set=self.known), -1), np.int64)
+        new = at < 0
+        fresh = fragments.filter(pa.array(new))
+        fresh_lengths, fresh_ids = self._tokenize(fresh)
+        all_lengths, all_ids = np.concatenate([self.known_lengths, fresh_lengths]), np.concatenate([self.known_ids, fresh_ids])
+        at[new] = len(self.known) + np.arange(len(fresh))
+        if self.known.nbytes + fresh.nbytes <= REMEMBERED_BYTES:
+            self.known = pa.concat_arrays([self.known, fresh])
+            self.known_lengths, self.known_ids = all_lengths, all_ids
+        lengths, starts = all_lengths[at], (np.cumsum(all_lengths) - all_lengths)[at]
+        before = np.cumsum(lengths) - lengths
+        return lengths, all_ids[np.repeat(starts - before, lengths) + np.arange(lengths.sum())]
+
+    def _tokenize(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if not len(fragments):
+            return np.empty(0, np.int64), np.empty(0, self.dtype)
         # Fragments between two cut places are tokenized in one row; the few others one by one.
-        _, offs, text = fragments.dictionary.buffers()
-        offs, text = np.frombuffer(offs, np.int64)[: len(fragments.dictionary) + 1], text.to_pybytes()
+        _, offs, text = fragments.buffers()
+        offs, text = np.frombuffer(offs, np.int64)[: len(fragments) + 1], text.to_pybytes()
         sizes, seen = np.diff(offs), np.frombuffer(text, np.uint8)
         inner = (sizes > 1) & (seen[offs[:-1]] == 32)
         start, last = offs[:-1][inner], offs[1:][inner] - 1
@@ -150,19 +179,16 @@ class TextTokenizer:
         found = [np.array(self.tokenizer.encode(r, add_special_tokens=False).ids, np.int64) for r in rows]
         ids = np.concatenate([np.empty(0, np.int64), *found])
         id_ends = np.searchsorted(np.cumsum(self.widths[ids]), ends, "right") if len(ids) else []
-        others = fragments.dictionary.filter(pa.array(~inner)).to_pylist()
+        others = fragments.filter(pa.array(~inner)).to_pylist()
         alone = [e.ids for e in self.tokenizer.encode_batch(others, add_special_tokens=False)]
         lengths = np.zeros(len(sizes), np.int64)
         lengths[inner] = np.diff(id_ends, prepend=0)
         lengths[~inner] = [len(x) for x in alone]
-        flat = np.concatenate([ids, *(np.array(x, np.int64) for x in alone)]).astype(self.dtype)
-        first = np.zeros(len(sizes), np.int64)
-        first[inner] = np.cumsum(lengths[inner]) - lengths[inner]
-        first[~inner] = len(ids) + np.cumsum(lengths[~inner]) - lengths[~inner]
-        used = fragments.indices.to_numpy(zero_copy_only=False)
-        ends = np.concatenate([[0], np.cumsum(lengths[used])])
-        ids = flat[np.repeat(first[used] - ends[:-1], lengths[used]) + np.arange(ends[-1])]
-        return np.split(ids, ends[np.searchsorted(bounds, offsets[1:-1])])
+        flat = np.empty(lengths.sum(), self.dtype)
+        own = np.repeat(inner, lengths)
+        flat[own] = ids
+        flat[~own] = np.concatenate([np.empty(0, np.int64), *(np.array(x, np.int64) for x in alone)])
+        return lengths, flat
 
 
 @functools.lru_cache(maxsize=1)
@@ -301,5 +327,6 @@ def read_documents(keys: DataFrame, folder: str) -> DataFrame:
     wanted = keys.select(F.col("id").cast("long").alias("id")).where("id IS NOT NULL")
     if shards.empty:
         return wanted.where("false").selectExpr("id", "id AS start", "id AS n_tokens", "CAST(NULL AS BINARY) AS token_ids")
-    ordered = wanted.repartitionByRange("id").sortWithinPartitions("id")
+    # As many tasks as shards: the keys are small, but the ids they lead to are not.
+    ordered = wanted.repartitionByRange(len(shards), "id").sortWithinPartitions("id")
     return ordered.mapInArrow(run, "id long, start long, n_tokens long, token_ids binary")
