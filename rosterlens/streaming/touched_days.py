@@ -33,13 +33,10 @@ from rosterlens.sources.tables import StaffingTables
 MARKER = "_day_marker"
 
 
-def card_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Timecard files of ``landing`` as a stream, oldest files first."""
-    return (
-        spark.readStream.schema(schemas.TIMECARD)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+def card_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Timecard files of ``landing`` as a stream, oldest files first; all new ones at once unless a number is given."""
+    reader = spark.readStream.schema(schemas.TIMECARD)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(landing)
 
 
 def _accumulate(batch: DataFrame, batch_id: int, cards_path: str, params: RunParams) -> list[dt.date]:
@@ -52,9 +49,9 @@ def _accumulate(batch: DataFrame, batch_id: int, cards_path: str, params: RunPar
         .withColumn("batch_id", F.lit(batch_id).cast("long"))
         .observe(touched, F.collect_set("day").alias("days"))
     )
-    cards.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(
-        cards_path
-    )
+    # One task per day, so that a batch adds one file to each day it touches.
+    by_day = cards.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    by_day.partitionBy("day", "batch_id").parquet(cards_path)
     return list(touched.get["days"] or [])
 
 
@@ -65,7 +62,7 @@ def _cards_of(spark: SparkSession, cards_path: str, days: list[dt.date]) -> Data
 def _write_days(result: DataFrame, days: list[dt.date], output: str, spark: SparkSession) -> None:
     markers = spark.createDataFrame([(d,) for d in days], "day date").withColumn(MARKER, F.lit(True))
     rows = result.withColumn(MARKER, F.lit(False))
-    rows.unionByName(markers, allowMissingColumns=True).write.mode("overwrite").option(
+    rows.unionByName(markers, allowMissingColumns=True).repartition("day").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("day").parquet(output)
 
@@ -103,12 +100,12 @@ def attendance_counts_stream(
     state: str,
     output: str,
     available_now: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keeps the daily present counts (per day, site, contract type) in ``output``.
 
     ``state`` holds the stream checkpoint and the accumulated cards. ``files_per_batch``
-    bounds each micro-batch; raise it when many files land between triggers.
+    bounds each micro-batch; without it, a batch takes all files that have landed.
     """
 
     def recompute(cards: DataFrame, days: list[dt.date]) -> DataFrame:
@@ -128,7 +125,7 @@ def report_refresh_stream(
     state: str,
     output: str,
     available_now: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keeps the stored headcount report current for every day a card arrives for.
 
