@@ -204,3 +204,35 @@ def test_present_counts_read_the_timecards_once(spark, sf0001):
     for job in (report_jobs.attendance_counts, report_jobs.timecard_exclusion_counts):
         plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("applied_for#") and len([x for x in plan.splitlines() if "Relation" in x and "applied_for" in x]) == 1
+
+
+def test_legacy_codes_report_under_their_site_and_inactive_sites_do_not_count(spark, hand_tables):
+    day = D(2024, 1, 1)
+    requirements = spark.createDataFrame(
+        [
+            (1, "OLD1", TS(2023, 12, 1), [line(20, "APPROVED", "FULL", 1, 3, day, day)]),
+            (2, "F1", TS(2023, 12, 1), [line(21, "APPROVED", "FULL", 1, 5, day, day)]),
+            (3, "F2", TS(2023, 12, 1), [line(22, "APPROVED", "FULL", 1, 9, day, day)]),
+        ],
+        schemas.STAFF_REQUIREMENT,
+    )
+    at = ["OLD1", "F1", "F1", "F2", "OLD2"]  # nobody ever requested people for OLD2
+    moment = TS(2024, 1, 1, 6)
+    cards = spark.createDataFrame([(n, moment, False, None, None, (site,), [], moment) for n, site in enumerate(at)], schemas.TIMECARD)
+    aliases = spark.createDataFrame([("OLD1", "F1"), ("OLD2", "F1")], schemas.FACILITY_ALIAS)
+    tables = StaffingTables(requirements, hand_tables.shift_schedule, hand_tables.roster, cards, hand_tables.assignment, aliases)
+    rows = report.headcount_report_aliased(spark, tables, PARAMS).collect()
+    # A site and its legacy code keep a row each under the site's name.
+    assert sorted((str(r["contract_type"]), *[r[m] for m in MEASURES]) for r in rows) == [
+        ("FULL", 3, 3, 0, 0, 0, 0, 0),
+        ("FULL", 5, 5, 0, 0, 0, 0, 0),
+        ("None", 0, 0, 0, 0, 0, 0, 1),
+        ("None", 0, 0, 0, 0, 0, 0, 2),
+    ]
+    assert {(r["day"], r["facility_id"]) for r in rows} == {(day, "F1")}
+
+
+def test_summary_of_a_run_and_of_an_empty_report(spark):
+    days = spark.createDataFrame([(D(2024, 1, 3),), (D(2024, 1, 1),), (D(2024, 1, 3),)], "day date")
+    assert tuple(report.refresh_summary(days).first()) == (3, [D(2024, 1, 1), D(2024, 1, 3)], D(2024, 1, 3))
+    assert tuple(report.refresh_summary(days.where("false")).first()) == (0, [], None)
