@@ -16,7 +16,7 @@ PASSED_ON = 0.75  # share of its trust a host passes on in each round
 ROUNDS = 12  # what later rounds would still move is below 0.75 ** 12, or 3 %
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-_LINKS = r"(?is)<a\s[^>]*?href\s*=\s*[\"']?\s*([a-z][a-z0-9+.-]*://[^\"'\s>]+)"
+_LINKS = r"(?is)<a\s[^>]*?href\s*=\s*[\"']?\s*((?:[a-z][a-z0-9+.-]*:)?//[^\"'\s>]+)"
 
 
 def url_host(url: Column) -> Column:
@@ -44,9 +44,10 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 def _arcs(pages: DataFrame) -> DataFrame:
     """``(source, target, trust, distrust)``: what share a host passes to another, in either direction."""
+    url = F.when(F.col("url").startswith("//"), F.concat(F.lit("https:"), "url")).otherwise(F.col("url"))
     links = (
         pages.select("host", F.explode(F.regexp_extract_all(F.col("html"), F.lit(_LINKS), F.lit(1))).alias("url"))
-        .select("host", url_host(F.col("url")).alias("to"))
+        .select("host", url_host(url).alias("to"))
         .where("host != '' AND to != '' AND host != to")
         .distinct()
     )

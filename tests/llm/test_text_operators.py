@@ -173,11 +173,12 @@ def test_longest_rule_wins_and_distrust_flows_back(spark):
         (3, None, ""),
         (4, "no scheme", ""),
         (5, "http://com", ""),
+        (6, "http://other.org/", "<a href=//bad.net/es/1>x</a>"),
     ]
     rules = {"com/": "allow", "a.com/x": "block", "net/es/": "block"}
     got = {r["id"]: r for r in judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()}
-    assert [got[i]["rule"] for i in range(6)] == ["a.com/x", "net/es/", None, None, None, None]
-    assert [got[i]["verdict"] for i in range(6)] == ["block", "block", "block", "allow", "allow", "allow"]
+    assert [got[i]["rule"] for i in range(7)] == ["a.com/x", "net/es/", None, None, None, None, None]
+    assert [got[i]["verdict"] for i in range(7)] == ["block", "block", "block", "allow", "allow", "allow", "block"]
     assert (got[0]["host"], got[0]["path"], got[4]["host"]) == ("a.com", "/x", "")
 
 
