@@ -21,6 +21,7 @@ from rosterlens.operators import (
     site_presence,
     sites,
 )
+from rosterlens.operators.no_show_risk import no_show_risk as forecast_no_shows
 from rosterlens.params import RunParams
 from rosterlens.session import configure, written_once
 from rosterlens.sources.tables import FolderTables, load_staffing_tables, nested_input_scan as scan_inputs
@@ -31,6 +32,8 @@ COVER_WINDOW = (dt.date(2025, 3, 31), dt.date(2025, 4, 6))
 # Days after the standard run that the staffing outlook covers.
 OUTLOOK_WINDOW = (dt.date(2025, 3, 31), dt.date(2025, 4, 13))
 
+FORECAST_FROM = dt.date(2025, 3, 17)  # first day whose no-shows are forecast, from the days before it
+
 
 def _tables(spark: SparkSession, data_dir: str) -> FolderTables:
     configure(spark)
@@ -251,6 +254,13 @@ def no_show_people(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.no_show_people(booked, _matched(t, STANDARD_RUN))
 
 
+def no_show_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each person booked in the last two weeks is to miss the day, to know where to book extra people."""
+    t = _tables(spark, data_dir)
+    booked = roster.workable_bookings(_matches(t, STANDARD_RUN, distinct=False), _calendar(t, STANDARD_RUN))
+    return forecast_no_shows(booked, _matched(t, STANDARD_RUN), STANDARD_RUN.window_start, FORECAST_FROM)
+
+
 def unrostered_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees present at a site on a day without a live booking there."""
     t = _tables(spark, data_dir)
