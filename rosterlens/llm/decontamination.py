@@ -131,9 +131,10 @@ class Benchmark:
                 prints = fingerprints(words, some, size + SHINGLE_WORDS - 1)
                 values = (rank * 2048 + _BYTE_PLACES + prints.view(np.uint8).reshape(-1, 8)).ravel()
                 low, high = np.searchsorted(self.places, values), np.searchsorted(self.places, values, "right")
-                for window, a, b in zip(np.repeat(prints, 8), low, high, strict=True):
-                    some_items = self.placed[a:b]
-                    items.update(some_items[np.bitwise_count(self.prints[some_items] ^ window) <= RADIUS].tolist())
+                met = high - low
+                window = np.repeat(np.repeat(prints, 8), met)
+                item = self.placed[np.repeat(low - np.cumsum(met) + met, met) + np.arange(met.sum())]
+                items.update(np.unique(item[np.bitwise_count(self.prints[item] ^ window) <= RADIUS]).tolist())
         return items
 
     def missed_items(self, shingles: np.ndarray) -> set[int]:
