@@ -154,6 +154,10 @@ def test_vector_links_equal_brute_force(spark):
     got = {r["id"]: r for r in vector_duplicate_groups(data).collect()}
     assert [got[i]["n_links"] for i in range(95)] == [*linked.sum(axis=1), 0, 0, 0, 0, 0]
     assert all(got[i]["kept"] == (got[i]["component_id"] == i) for i in range(95))
+    lowest = np.arange(90)
+    for _ in range(90):
+        lowest = np.minimum(lowest, np.where(linked, lowest, 90).min(axis=1))
+    assert [got[i]["component_id"] for i in range(95)] == [*lowest, *range(90, 95)]
 
 
 def test_shards_are_contiguous_and_balanced(spark, texts):
@@ -161,7 +165,9 @@ def test_shards_are_contiguous_and_balanced(spark, texts):
     assert [r["size"] for r in rows] == [len((t or "").encode()) + 1 for t in texts]
     assert [r["text_crc32"] for r in rows] == [zlib.crc32((t or "").encode()) for t in texts]
     assert [r["shard"] for r in rows] == sorted(r["shard"] for r in rows)
-    for shard in {r["shard"] for r in rows}:
+    fair, largest = sum(r["size"] for r in rows) / 4, max(r["size"] for r in rows)
+    for shard in range(4):
+        assert abs(sum(r["size"] for r in rows if r["shard"] == shard) - fair) <= largest
         assert [r["slot"] for r in rows if r["shard"] == shard] == list(range(sum(r["shard"] == shard for r in rows)))
 
 
