@@ -76,13 +76,16 @@ def timecard_assignment_match(
     without assignment. The filter runs after the left join, so a card on a deleted
     assignment is dropped rather than turned into an unmatched one.
 
-    The cards are read once. Those without an assignment id go through the left join too;
-    adaptive execution splits the partition in which their NULL keys meet. ``more`` names further
-    columns to keep, of the cards or ``deleted_at`` of the assignment.
+    The cards are read once. Assignments grow with the staff, so they are merged on the executors
+    rather than gathered on the driver for a broadcast. Cards without an assignment id go through the
+    left join too; the second key, which changes no match, spreads them by employee. ``more`` names
+    further columns to keep, of the cards or ``deleted_at`` of the assignment.
     """
-    known = live_assignments(assignments, as_of)
+    known = live_assignments(assignments, as_of).hint("merge")
+    same = present["assignment_id"] == known["_assignment_key"]
+    spread = F.coalesce(present["assignment_id"], present["employee_id"]) == known["_assignment_key"]
     return (
-        present.join(known, present["assignment_id"] == known["_assignment_key"], "left")
+        present.join(known, same & spread, "left")
         .where(F.col("_assignment_key").isNull() | F.col("_live"))
         .withColumn("matched", F.col("_assignment_key").isNotNull())
         .select(*MATCH_COLUMNS, *more)
