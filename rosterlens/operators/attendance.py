@@ -122,8 +122,13 @@ def attendance_counts(matched: DataFrame) -> DataFrame:
 
 
 def restrict_to_facilities(resolved: DataFrame, facilities: DataFrame) -> DataFrame:
-    """Cards whose resolved site equals, exactly, one of ``facilities.facility_id``."""
-    return resolved.join(facilities.select("facility_id"), "facility_id", "left_semi").select(*resolved.columns)
+    """Cards whose resolved site equals, exactly, one of ``facilities.facility_id``.
+
+    The distinct codes are as few as there are sites, so they travel to the cards. Dealing the cards out by
+    site instead would put all of a busy site into one task.
+    """
+    codes = F.broadcast(facilities.select("facility_id").distinct())
+    return resolved.join(codes, "facility_id", "left_semi").select(*resolved.columns)
 
 
 def timecard_exclusion_counts(resolved: DataFrame, assignments: DataFrame, params: RunParams) -> DataFrame:

@@ -31,3 +31,16 @@ def test_request_lines_are_merged_rather_than_broadcast(spark, capsys):
     matches = roster.roster_demand_match(bookings, lines, AS_OF)
     assert "BroadcastExchange" not in plan_of(matches, capsys)
     assert [r["person_id"] for r in matches.collect()] == [1]
+
+
+def test_cards_are_not_dealt_out_by_site(spark, capsys):
+    cards = spark.createDataFrame([(1, "A"), (2, "B"), (3, None)], "employee_id long, facility_id string")
+    sites = spark.createDataFrame([("A",), ("A",)], "facility_id string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the requests were too many for it
+    try:
+        kept = attendance.restrict_to_facilities(cards, sites)
+        assert "SortMergeJoin" not in plan_of(kept, capsys)
+        assert [r["employee_id"] for r in kept.collect()] == [1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
