@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rosterlens.functions import is_live_at, not_true, site_allowed, timestamp_lit
 from rosterlens.params import RunParams, day_chosen
@@ -158,14 +159,28 @@ def timecard_exclusion_counts(resolved: DataFrame, assignments: DataFrame, param
     )
 
 
+def _shape(value: Column, kind: T.DataType) -> list[Column]:
+    """Where a value is NULL and how long its lists are: what a hash of the value passes over."""
+    shape = [value.isNull()]
+    if isinstance(kind, T.StructType):
+        for field in kind.fields:
+            shape += _shape(value[field.name], field.dataType)
+    elif isinstance(kind, T.ArrayType):
+        shape += [F.size(value), F.transform(value, lambda item: F.struct(*_shape(item, kind.elementType)))]
+    return shape
+
+
 def duplicate_timecards(timecards: DataFrame) -> DataFrame:
     """Cards stored more than once, identical in every column including nested ones.
 
-    Grouping on every column combines copies map-side, so even a row copied millions of
-    times reaches the shuffle once per task.
+    Cards of the same employee and moment are told apart by 128 bits of hashes over all their columns, so
+    only these numbers are held in memory and shuffled, not the nested rows. Grouping combines copies
+    map-side, so even a row copied millions of times reaches the shuffle once per task.
     """
+    shape = [part for field in timecards.schema.fields for part in _shape(F.col(field.name), field.dataType)]
+    hashes = [F.xxhash64(F.lit(seed), *shape, *timecards.columns).alias(f"_hash_{seed}") for seed in (1, 2)]
     return (
-        timecards.groupBy(*timecards.columns)
+        timecards.groupBy("employee_id", "applied_for", *hashes)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("employee_id", "applied_for", "copies")

@@ -44,3 +44,22 @@ def test_cards_are_not_dealt_out_by_site(spark, capsys):
         assert [r["employee_id"] for r in kept.collect()] == [1]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_duplicate_cards_are_found_without_shuffling_their_punches(spark, capsys):
+    at = dt.datetime(2025, 1, 6, 8)
+
+    def card(employee, punches, absence=None):
+        return (employee, at, None, absence, None, None, punches, at)
+
+    rows = [
+        *[card(1, [("A", at), (None, None)])] * 3,
+        # The same values in the same order, but not the same fields, lists or structs.
+        card(2, [("A", None), (None, at)]), card(2, [("A", at)]), card(2, [("A", at), (None, None)]),
+        card(3, None), card(3, []), card(3, None, (None,)), card(3, [None]),
+        card(4, [("A", at)]), card(4, [("A", at + dt.timedelta(microseconds=1))]),
+    ]
+    found = attendance.duplicate_timecards(spark.createDataFrame(rows, schemas.TIMECARD))
+    exchanges = [line for line in plan_of(found, capsys).splitlines() if "Exchange" in line]
+    assert exchanges and not any("punches" in line for line in exchanges)
+    assert [tuple(r) for r in found.collect()] == [(1, at, 3)]
