@@ -109,3 +109,16 @@ def test_streamed_visits_equal_those_of_the_whole_table(spark, stream_inputs):
     state, output = fresh_work_dir(spark, "test-visits-state"), fresh_work_dir(spark, "test-visits-output")
     site_visits_stream(spark, landing, STANDARD_RUN.sites, state, output, files_per_batch=1).awaitTermination()
     assert_same_rows(read_visits(spark, state, output), site_visits(clock_events(cards, STANDARD_RUN.sites)))
+
+
+def test_a_stream_keeps_one_version_of_its_state_in_memory(spark):
+    landing, state, output = (fresh_work_dir(spark, f"test-memory-{kind}") for kind in ("landing", "state", "output"))
+    for day in ("02", "03", "04"):
+        scan_like(spark, [card(int(day), f"01-{day} 00:00", ("A", f"01-{day} 00:00"))]).coalesce(1).write.mode("append").parquet(landing)
+    visits = site_visits_stream(spark, landing, ["A"], state, output, files_per_batch=1)
+    visits.awaitTermination()
+    used = [batch["stateOperators"][0] for batch in visits.recentProgress if batch["stateOperators"]]
+    latest = used[-1]
+    assert latest["numRowsTotal"] == 3
+    # A second version would add three quarters as much again; the cache itself takes a little for each partition.
+    assert latest["memoryUsedBytes"] < 1.2 * latest["customMetrics"]["stateOnCurrentVersionSizeBytes"]
