@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from rosterlens.session import fresh_work_dir
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20  # the arrays made over a slice take dozens of bytes for each byte of text
 
 
 def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

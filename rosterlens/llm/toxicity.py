@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,8 @@ DISGUISED = 100  # of the most common insults that are also learned with a lette
 TURNS = 3  # of learning and finding worst words
 GAP_PRICE = 0.6  # factor for each letter that a group leaves out
 REACH = 6  # letters a group of four spans at most
-WORDS_AT_ONCE = 16_384  # different words judged together, which bounds the memory of a task
+LETTERS_AT_ONCE = 1 << 16  # bytes of words whose letter groups are in memory together; longer words are taken in pieces
+KERNEL_ROWS = 8_192  # letter groups whose landmark weights are in memory together
 MEMORY_BITS = 20  # a task remembers the margins of about a million words; others are judged again
 FLOOR = -1.0  # words beyond the margin of the clean side all count the same
 
@@ -41,6 +42,7 @@ _SYMBOLS = 40
 _SYMBOL = np.zeros(256, np.int64)
 _SYMBOL[97:123] = _SYMBOL[65:91] = np.arange(1, 27)
 _SYMBOL[128:192] = 27 + np.arange(64) % 12
+_SMALL_SYMBOL = _SYMBOL.astype(np.uint8)
 _GROUPS = _SYMBOLS**4
 _STEPS = [(a, b, c) for c in range(3, REACH) for b in range(2, c) for a in range(1, b)]
 
@@ -57,11 +59,15 @@ def word_groups(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np
     inner = np.ones(len(owner), bool)
     inner[first] = inner[first + sizes + 1] = False
     symbols[inner] = _SYMBOL[raw[np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]]
-    owner, symbols = owner[symbols > 0], symbols[symbols > 0]
+    return _groups_from(owner[symbols > 0], symbols[symbols > 0], len(symbols))
+
+
+def _groups_from(owner: np.ndarray, symbols: np.ndarray, starts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The groups that begin at one of the first ``starts`` symbols."""
     words, groups, weights = [], [], []
     for a, b, c in _STEPS:
-        n = max(0, len(symbols) - c)
-        same = np.flatnonzero(owner[:n] == owner[c:])
+        n = min(starts, max(0, len(symbols) - c))
+        same = np.flatnonzero(owner[:n] == owner[c : n + c])
         words.append(owner[same])
         pairs = symbols[same] * _SYMBOLS + symbols[same + a]
         groups.append((pairs * _SYMBOLS + symbols[same + b]) * _SYMBOLS + symbols[same + c])
@@ -69,9 +75,33 @@ def word_groups(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np
     return np.concatenate(words), np.concatenate(groups), np.concatenate(weights)
 
 
+def word_parts(sizes: np.ndarray) -> list[np.ndarray]:
+    """Runs of words with about ``LETTERS_AT_ONCE`` bytes each; a longer word is a run of its own."""
+    large = sizes > LETTERS_AT_ONCE
+    cuts = (np.diff(np.cumsum(sizes) // LETTERS_AT_ONCE) > 0) | large[1:] | large[:-1]
+    return np.split(np.arange(len(sizes)), np.flatnonzero(cuts) + 1)
+
+
+def distinct_groups(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's distinct letter groups with their summed weights, for one run of ``word_parts``."""
+    if len(begin) == 1 and end[0] - begin[0] > LETTERS_AT_ONCE:
+        symbols = _SMALL_SYMBOL[raw[begin[0] : end[0]]]
+        symbols = np.pad(symbols[symbols > 0], 1, constant_values=_SYMBOLS - 1)
+        sums = np.zeros(_GROUPS)
+        for at in range(0, len(symbols), LETTERS_AT_ONCE):
+            piece = symbols[at : at + LETTERS_AT_ONCE + REACH - 1].astype(np.int64)
+            _, groups, weights = _groups_from(np.zeros(len(piece), np.int64), piece, LETTERS_AT_ONCE)
+            sums += np.bincount(groups, weights, _GROUPS)
+        groups = np.flatnonzero(sums)
+        return np.zeros(len(groups), np.int64), groups, sums[groups]
+    owner, groups, weights = word_groups(raw, begin, end)
+    keys, at = np.unique(owner * _GROUPS + groups, return_inverse=True)
+    return keys // _GROUPS, keys % _GROUPS, np.bincount(at, weights)
+
+
 def letter_hashes(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """One hash per word, the same for words that differ only in case or in what is no letter."""
-    symbols = _SYMBOL[raw].astype(np.uint8)
+    symbols = _SMALL_SYMBOL[raw]
     before = np.concatenate([[0], np.cumsum(symbols > 0)])
     return word_hashes(symbols[symbols > 0], before[begin], before[end])
 
@@ -88,9 +118,11 @@ def _packed(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def kernel_features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct groups of words as ``(word, group, weight)``, each word scaled to length 1."""
-    owner, groups, weights = word_groups(*_packed(words))
-    keys, at = np.unique(owner * _GROUPS + groups, return_inverse=True)
-    owner, groups, weights = keys // _GROUPS, keys % _GROUPS, np.bincount(at, weights)
+    raw, begin, end = _packed(words)
+    parts = word_parts(end - begin)
+    found = [distinct_groups(raw, begin[part], end[part]) for part in parts]
+    owner = np.concatenate([part[own] for part, (own, _, _) in zip(parts, found, strict=True)])
+    groups, weights = (np.concatenate([x[i] for x in found]) for i in (1, 2))
     lengths = np.sqrt(np.bincount(owner, weights**2, len(words)))
     return owner, groups, weights / lengths[owner]
 
@@ -106,7 +138,7 @@ def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
     shared = np.isin(groups, known)
     owner, groups, weights = owner[shared], np.searchsorted(known, groups[shared]), weights[shared]
     starts = np.flatnonzero(np.diff(owner, prepend=-1))
-    for some in np.array_split(np.arange(len(starts)), len(starts) // 500 + 1):
+    for some in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(starts // KERNEL_ROWS)) + 1):
         if len(some):
             at, end = starts[some[0]], starts[some[-1] + 1] if some[-1] + 1 < len(starts) else len(owner)
             out[owner[starts[some]]] = np.add.reduceat(table[groups[at:end]] * weights[at:end, None], starts[some] - at)
@@ -147,7 +179,14 @@ class ToxicityModel:
 
     def word_margins(self, raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         """How far on the toxic side each word lies; ``FLOOR`` at least."""
+        return np.concatenate([self._part_margins(raw, begin[part], end[part]) for part in word_parts(end - begin)])
+
+    def _part_margins(self, raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         margins = np.full(len(begin), FLOOR)
+        if len(begin) == 1 and end[0] - begin[0] > LETTERS_AT_ONCE:
+            _, groups, weights = distinct_groups(raw, begin, end)
+            value = weights @ self.groups[groups] / max(np.sqrt(weights @ weights), 1e-9)
+            return np.maximum(margins, value + self.offset)
         owner, groups, weights = word_groups(raw, begin, end)
         values = np.bincount(owner, weights * self.groups[groups], len(begin))
         # Repeated groups only make a word longer, so this bound settles nearly all words.
@@ -173,8 +212,7 @@ class ToxicityModel:
         every, new = values[places], np.flatnonzero(known[places] != hashes)
         if len(new):
             different, first, same = np.unique(hashes[new], return_index=True, return_inverse=True)
-            parts = np.array_split(new[first], len(first) // WORDS_AT_ONCE + 1)
-            found = np.concatenate([self.word_margins(raw, begin[part], end[part]) for part in parts])
+            found = self.word_margins(raw, begin[new[first]], end[new[first]])
             every[new] = found[same]
             # Sorted hashes have sorted places: the last word of each place stays, with its own margin.
             own = (different >> np.uint64(64 - MEMORY_BITS)).astype(np.int64)
@@ -301,8 +339,12 @@ def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def _score(model: ToxicityModel, kept: list[str]):
+    # Few letter groups have a value, so only those are sent to the tasks.
+    valued = np.flatnonzero(model.groups)
+    values, rest = model.groups[valued], replace(model, groups=valued[:0])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = word_memory()
+        model, memory = replace(rest, groups=np.bincount(valued, values, _GROUPS)), word_memory()
         for batch in batches:
             for part in slices(batch, "text"):
                 margins, worst = model.text_margins(part.column("text"), memory)
